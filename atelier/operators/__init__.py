@@ -1,7 +1,9 @@
 """Reusable relational patterns built from Spark DataFrame operations."""
 
 from atelier.operators.chains import chain_from, longest_runs, month_index
+from atelier.operators.pairs import co_occurring_pairs
 from atelier.operators.ranking import (
+    null_safe_join,
     rank_in_groups,
     running_total_in_groups,
     top_ranked_per_group,
@@ -10,8 +12,10 @@ from atelier.operators.ranking import (
 
 __all__ = [
     "chain_from",
+    "co_occurring_pairs",
     "longest_runs",
     "month_index",
+    "null_safe_join",
     "rank_in_groups",
     "running_total_in_groups",
     "top_ranked_per_group",
