@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from atelier.functions.measures import MONEY_SUM_TYPE, month_start
-from atelier.sources.staging import Staging, load_valid
+from atelier.sources.staging import VALID_ROWS_SQL, Staging, load_valid
 
 
 def valid_tables(spark: SparkSession, root: str) -> Staging:
@@ -98,3 +98,69 @@ def money(c: Column | str) -> Column:
 def copies(df: DataFrame, keys: list[str], name: str = "copies") -> DataFrame:
     """How many rows carry each key combination; joins multiply by this."""
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
+
+
+LINE_FACT_COLUMNS = (
+    "sale_id", "product_id", "customer_id", "sale_date", "month", "channel", "campaign", "brand", "category",
+    "quantity", "unit_price", "discount", "gross", "net", "cost", "profit", "margin",
+)
+
+
+def line_fact(products: DataFrame, purchases: DataFrame, lines: DataFrame) -> DataFrame:
+    """The typed order-line fact: each line matched with its order and its product rows.
+
+    Inner joins on sale_id and product_id, so repeated rows on either side multiply. The
+    money measures are exact to the cent; margin is (net - cost) / net in double, null
+    when net is 0. Any null operand makes a measure null.
+    """
+    fact = (
+        lines.join(purchases, "sale_id")
+        .join(products, "product_id")
+        .withColumn("month", month_start(F.col("sale_date")))
+        .withColumn("gross", F.col("quantity") * F.col("unit_price"))
+        .withColumn("net", F.col("gross") - F.col("discount"))
+        .withColumn("cost", F.col("quantity") * F.col("cost_price"))
+        .withColumn("profit", F.col("gross") - F.col("cost"))
+    )
+    margin = F.when(F.col("net") != 0, (F.col("net") - F.col("cost")).cast("double") / F.col("net").cast("double"))
+    return fact.select(
+        "sale_id", "product_id", "customer_id", "sale_date", "month", "channel", "campaign", "brand", "category",
+        "quantity", "unit_price", "discount",
+        money("gross").alias("gross"), money("net").alias("net"), money("cost").alias("cost"),
+        money("profit").alias("profit"), margin.alias("margin"),
+    )
+
+
+def write_line_fact(fact: DataFrame, path: str) -> None:
+    """Write the fact table partitioned by month, replacing it whole.
+
+    Each task sorts its rows by month and writes one file per month it holds, so no
+    shuffle gathers a whole month into one task.
+    """
+    fact.write.mode("overwrite").partitionBy("month").parquet(path)
+
+
+def read_line_fact(spark: SparkSession, path: str) -> DataFrame:
+    """Read a written fact table back with its columns in their documented order."""
+    return spark.read.parquet(path).select(*LINE_FACT_COLUMNS)
+
+
+LINE_FACT_SQL = VALID_ROWS_SQL + """
+SELECT l.sale_id, l.product_id, s.customer_id, s.sale_date, CAST(date_trunc('month', s.sale_date) AS DATE) AS month,
+       s.channel, s.campaign, p.brand, p.category, l.quantity, l.unit_price, l.discount,
+       CAST(l.gross AS DECIMAL(38,2)) AS gross, CAST(l.net AS DECIMAL(38,2)) AS net,
+       CAST(l.quantity * p.cost_price AS DECIMAL(38,2)) AS cost,
+       CAST(l.gross - l.quantity * p.cost_price AS DECIMAL(38,2)) AS profit,
+       CASE WHEN l.net <> 0 THEN CAST(l.net - l.quantity * p.cost_price AS DOUBLE) / CAST(l.net AS DOUBLE) END AS margin
+FROM valid_lines l JOIN valid_purchases s ON l.sale_id = s.sale_id JOIN valid_products p ON l.product_id = p.product_id
+"""
+
+
+def line_fact_build_job(spark: SparkSession, root: str) -> DataFrame:
+    """Build the fact table from the staging tables under ``root``, write it by month, read it back."""
+    from atelier.session import run_folder
+
+    t = valid_tables(spark, root)
+    path = run_folder(spark, "line_fact", root) + "/fact"
+    write_line_fact(line_fact(t.products, t.purchases, t.lines), path)
+    return read_line_fact(spark, path)

@@ -40,3 +40,11 @@ def checkpoint_root(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
         )
     return value.rstrip("/")
+
+
+def run_folder(spark: SparkSession, job: str, *keys: str) -> str:
+    """A folder under the shared checkpoint root for one job and input, stable across reruns."""
+    import hashlib
+
+    digest = hashlib.sha1("|".join(keys).encode("utf-8")).hexdigest()[:16]
+    return f"{checkpoint_root(spark)}/atelier/{job}/{digest}"

@@ -53,8 +53,8 @@ TYPED_COLUMNS = {
     PURCHASE_LINES: {"quantity": "quantity", "unit_price": "money", "discount": "money"},
 }
 
-_PARSERS = {"date": parse_date, "quantity": parse_quantity, "money": parse_money}
-_VALIDATORS = {"date": valid_date, "quantity": valid_quantity, "money": valid_money}
+PARSERS = {"date": parse_date, "quantity": parse_quantity, "money": parse_money}
+VALIDATORS = {"date": valid_date, "quantity": valid_quantity, "money": valid_money}
 
 
 def raw_schema(table: str, ids_as_text: bool = False, columns: tuple[str, ...] | None = None) -> StructType:
@@ -135,7 +135,7 @@ def valid_condition(table: str):
     """True for rows whose typed columns are all valid (nulls are valid)."""
     cond = F.lit(True)
     for name, rule in TYPED_COLUMNS[table].items():
-        cond = cond & _VALIDATORS[rule](name)
+        cond = cond & VALIDATORS[rule](name)
     return cond
 
 
@@ -147,7 +147,7 @@ def typed_columns(table: str, df: DataFrame) -> list:
         if rule is None:
             out.append(F.col(name))
         else:
-            out.append(_PARSERS[rule](name).alias(name))
+            out.append(PARSERS[rule](name).alias(name))
     return out
 
 
