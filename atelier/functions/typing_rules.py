@@ -48,20 +48,38 @@ def parse_money(c: Column | str) -> Column:
     return F.when(t.rlike(MONEY_PATTERN), t.cast(MONEY_TYPE))
 
 
-def _valid(raw: Column, parsed: Column) -> Column:
-    return raw.isNull() | parsed.isNotNull()
-
-
 def valid_date(c: Column | str) -> Column:
     """True when the text is null or a valid date."""
-    return _valid(_col(c), parse_date(c))
+    return _col(c).isNull() | parse_date(c).isNotNull()
 
 
 def valid_quantity(c: Column | str) -> Column:
-    """True when the text is null or a valid quantity."""
-    return _valid(_col(c), parse_quantity(c))
+    """True when the text is null or a valid quantity.
+
+    The form alone decides: one to nine digits always fit an int.
+    """
+    return _col(c).isNull() | F.trim(_col(c)).rlike(QUANTITY_PATTERN)
 
 
 def valid_money(c: Column | str) -> Column:
-    """True when the text is null or a valid money amount."""
-    return _valid(_col(c), parse_money(c))
+    """True when the text is null or a valid money amount.
+
+    The form alone decides: ten digits and two decimals always fit decimal(12,2).
+    """
+    return _col(c).isNull() | F.trim(_col(c)).rlike(MONEY_PATTERN)
+
+
+# Conversions for text already known to be valid (or null). They skip the pattern
+# match, so a filter on the valid_* tests followed by these parses each value once.
+
+
+def cast_valid_date(c: Column | str) -> Column:
+    return F.try_to_date(F.trim(_col(c)), "yyyy-MM-dd")
+
+
+def cast_valid_quantity(c: Column | str) -> Column:
+    return F.trim(_col(c)).try_cast("int")
+
+
+def cast_valid_money(c: Column | str) -> Column:
+    return F.trim(_col(c)).try_cast(MONEY_TYPE)

@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from atelier.functions.typing_rules import (
+    cast_valid_date,
+    cast_valid_money,
+    cast_valid_quantity,
     parse_date,
     parse_money,
     parse_quantity,
@@ -54,6 +57,8 @@ TYPED_COLUMNS = {
 }
 
 PARSERS = {"date": parse_date, "quantity": parse_quantity, "money": parse_money}
+# Conversions used after the validity filter: no pattern match, no error on bad text.
+CASTS = {"date": cast_valid_date, "quantity": cast_valid_quantity, "money": cast_valid_money}
 VALIDATORS = {"date": valid_date, "quantity": valid_quantity, "money": valid_money}
 
 
@@ -139,22 +144,31 @@ def valid_condition(table: str):
     return cond
 
 
-def typed_columns(table: str, df: DataFrame) -> list:
-    """The table's columns in order, typed by the rules; ids and free text unchanged."""
+def typed_columns(table: str, df: DataFrame, prevalidated: bool = False) -> list:
+    """The table's columns in order, typed by the rules; ids and free text unchanged.
+
+    With ``prevalidated`` the rows are known to be valid, so each value is converted
+    without matching its pattern again; invalid text would give null, never an error.
+    """
+    convert = CASTS if prevalidated else PARSERS
     out = []
     for name in COLUMNS[table]:
         rule = TYPED_COLUMNS[table].get(name)
         if rule is None:
             out.append(F.col(name))
         else:
-            out.append(PARSERS[rule](name).alias(name))
+            out.append(convert[rule](name).alias(name))
     return out
 
 
 def type_table(table: str, df: DataFrame) -> DataFrame:
-    """Valid rows of a staging table, typed. A row with any invalid text is left out."""
+    """Valid rows of a staging table, typed. A row with any invalid text is left out.
+
+    The filter matches each typed value's pattern once; the projection then converts
+    it once. Both run in the scan's whole-stage codegen, with no shuffle.
+    """
     df = add_default_column(df, table)
-    return df.where(valid_condition(table)).select(*typed_columns(table, df))
+    return df.where(valid_condition(table)).select(*typed_columns(table, df, prevalidated=True))
 
 
 def typed_staging(raw: Staging) -> Staging:
