@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that matter for these plans at scale. Adaptive execution re-plans joins
 # from real shuffle sizes, splits skewed join partitions (hot customers and products)
@@ -25,6 +27,14 @@ def apply_recommended_conf(spark: SparkSession) -> None:
         spark.conf.set(key, value)
 
 
+def named_checkpoint_root(spark: SparkSession) -> str | None:
+    """The folder named by ``spark.checkpoint.dir`` (or the context's), None when unset."""
+    value = spark.conf.get("spark.checkpoint.dir", None)
+    if not value:
+        value = spark.sparkContext.getCheckpointDir()
+    return value.rstrip("/") if value else None
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
@@ -32,14 +42,29 @@ def checkpoint_root(spark: SparkSession) -> str:
     here, so they survive the loss of an executor. The folder is the cluster's choice;
     the library never invents one.
     """
-    value = spark.conf.get("spark.checkpoint.dir", None)
-    if not value:
-        value = spark.sparkContext.getCheckpointDir()
+    value = named_checkpoint_root(spark)
     if not value:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
         )
-    return value.rstrip("/")
+    return value
+
+
+def materialize(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
+
+    Plans that use one intermediate result in many branches would otherwise recompute
+    it, scan and all, in each branch. The written table cuts the lineage, so a lost
+    executor never forces the upstream stages to rerun. Without a named folder the
+    plan is returned unchanged: still correct, only recomputed where it is used.
+    """
+    spark = df.sparkSession
+    root = named_checkpoint_root(spark)
+    if root is None:
+        return df
+    folder = f"{root}/atelier/{job}/{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    return spark.read.parquet(folder)
 
 
 def run_folder(spark: SparkSession, job: str, *keys: str) -> str:
