@@ -134,6 +134,61 @@ FROM ranked WHERE r = 1
 """
 
 
+def campaign_acquisition_value(purchases: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per channel and campaign of buyers' first orders: buyers acquired and their lifetime net.
+
+    A buyer is credited to the channel and campaign of their first order (as in
+    first_purchase_per_customer). Their lifetime net covers the lines of all their
+    orders, whatever the date; a buyer whose orders have no priced lines adds 0.
+    Lines are summed per order and orders per buyer before any join, so the hot
+    guest account reaches the joins as one row.
+    """
+    first = first_purchase_per_customer(purchases).select("customer_id", "channel", "campaign")
+    per_order = sale_sums(lines).select("sale_id", "net")
+    spend = (
+        purchases.where(F.col("customer_id").isNotNull())
+        .select("sale_id", "customer_id")
+        .join(per_order, "sale_id")
+        .groupBy("customer_id")
+        .agg(F.sum("net").alias("lifetime_net"))
+    )
+    credited = first.join(spend, "customer_id", "left").withColumn(
+        "lifetime_net", F.coalesce(F.col("lifetime_net"), F.lit(0))
+    )
+    return (
+        credited.groupBy("channel", "campaign")
+        .agg(F.count(F.lit(1)).alias("buyers"), F.sum("lifetime_net").alias("net"))
+        .select(
+            "channel",
+            "campaign",
+            F.col("buyers").cast("bigint").alias("buyers"),
+            money(F.col("net")).alias("net"),
+            ratio(F.col("net"), F.col("buyers")).alias("net_per_buyer"),
+        )
+    )
+
+
+CAMPAIGN_ACQUISITION_VALUE_SQL = VALID_ROWS_SQL + """,
+known AS (SELECT * FROM valid_purchases WHERE customer_id IS NOT NULL AND sale_date IS NOT NULL),
+ranked AS (
+  SELECT customer_id, channel, campaign,
+         ROW_NUMBER() OVER (PARTITION BY customer_id
+                            ORDER BY sale_date, sale_id, channel NULLS FIRST, campaign NULLS FIRST) AS r
+  FROM known),
+spend AS (
+  SELECT s.customer_id, SUM(l.net) AS net
+  FROM valid_purchases s JOIN valid_lines l ON l.sale_id = s.sale_id
+  WHERE s.customer_id IS NOT NULL
+  GROUP BY 1)
+SELECT r.channel, r.campaign, CAST(COUNT(*) AS BIGINT) AS buyers,
+       CAST(COALESCE(SUM(sp.net), 0) AS DECIMAL(38,2)) AS net,
+       CAST(COALESCE(SUM(sp.net), 0) AS DOUBLE) / CAST(COUNT(*) AS DOUBLE) AS net_per_buyer
+FROM ranked r LEFT JOIN spend sp ON sp.customer_id = r.customer_id
+WHERE r.r = 1
+GROUP BY 1, 2
+"""
+
+
 def customer_lifetime_summary(purchases: DataFrame, lines: DataFrame) -> DataFrame:
     """Per buyer with a joined line: first and last order day, orders, lines, units, net, products."""
     joined = with_line_money(lines).join(
@@ -248,3 +303,8 @@ def cohort_retention_matrix_job(spark: SparkSession, root: str) -> DataFrame:
 def purchases_before_signup_job(spark: SparkSession, root: str) -> DataFrame:
     t = valid_tables(spark, root)
     return purchases_before_signup(t.customers, t.purchases)
+
+
+def campaign_acquisition_value_job(spark: SparkSession, root: str) -> DataFrame:
+    t = valid_tables(spark, root)
+    return campaign_acquisition_value(t.purchases, t.lines)
