@@ -245,6 +245,57 @@ GROUP BY 1, 2
 """
 
 
+def customer_churn_by_cohort(customers: DataFrame, purchases: DataFrame, as_of=None, months: int = 3) -> DataFrame:
+    """Per signup cohort: buyers, those with no order in the ``months`` before ``as_of``, and their share.
+
+    A buyer has at least one dated order on or before ``as_of``; later orders are
+    ignored. A buyer is churned when their last such order is before ``as_of`` minus
+    ``months`` calendar months. Orders are reduced to one last day per buyer before
+    the join, so the hot guest account reaches it as one row.
+    """
+    day = _as_date(as_of)
+    last = (
+        purchases.where(F.col("customer_id").isNotNull() & F.col("sale_date").isNotNull() & (F.col("sale_date") <= day))
+        .groupBy("customer_id")
+        .agg(F.max("sale_date").alias("last_date"))
+    )
+    cohorts = (
+        customers.where(F.col("signup_date").isNotNull())
+        .select("customer_id", month_start(F.col("signup_date")).alias("cohort_month"))
+        .distinct()
+    )
+    churned = F.when(F.col("last_date") < F.add_months(day, -months), 1).otherwise(0)
+    per_cohort = cohorts.join(last, "customer_id").groupBy("cohort_month").agg(
+        F.count(F.lit(1)).alias("buyers"), F.sum(churned).alias("churned")
+    )
+    return per_cohort.select(
+        "cohort_month",
+        F.col("buyers").cast("bigint").alias("buyers"),
+        F.col("churned").cast("bigint").alias("churned"),
+        ratio(F.col("churned"), F.col("buyers")).alias("churn_rate"),
+    )
+
+
+CUSTOMER_CHURN_BY_COHORT_SQL = VALID_ROWS_SQL + """,
+as_of AS (SELECT MAX(sale_date) AS d FROM valid_purchases),
+last AS (
+  SELECT s.customer_id, MAX(s.sale_date) AS last_date
+  FROM valid_purchases s, as_of
+  WHERE s.customer_id IS NOT NULL AND s.sale_date IS NOT NULL AND s.sale_date <= as_of.d
+  GROUP BY 1),
+cohorts AS (
+  SELECT DISTINCT customer_id, CAST(date_trunc('month', signup_date) AS DATE) AS cohort_month
+  FROM valid_customers WHERE signup_date IS NOT NULL),
+flagged AS (
+  SELECT c.cohort_month,
+         CASE WHEN l.last_date < CAST(as_of.d - INTERVAL 3 MONTH AS DATE) THEN 1 ELSE 0 END AS churned
+  FROM cohorts c JOIN last l ON l.customer_id = c.customer_id, as_of)
+SELECT cohort_month, CAST(COUNT(*) AS BIGINT) AS buyers, CAST(SUM(churned) AS BIGINT) AS churned,
+       CAST(SUM(churned) AS DOUBLE) / CAST(COUNT(*) AS DOUBLE) AS churn_rate
+FROM flagged GROUP BY 1
+"""
+
+
 def purchases_before_signup(customers: DataFrame, purchases: DataFrame) -> DataFrame:
     """Distinct orders dated before their buyer's signup day, with the gap in days."""
     orders = purchases.where(F.col("customer_id").isNotNull() & F.col("sale_date").isNotNull()).select(
@@ -308,3 +359,9 @@ def purchases_before_signup_job(spark: SparkSession, root: str) -> DataFrame:
 def campaign_acquisition_value_job(spark: SparkSession, root: str) -> DataFrame:
     t = valid_tables(spark, root)
     return campaign_acquisition_value(t.purchases, t.lines)
+
+
+def customer_churn_by_cohort_job(spark: SparkSession, root: str) -> DataFrame:
+    """As of the latest valid sale day in the data, with a three-month window."""
+    t = valid_tables(spark, root)
+    return customer_churn_by_cohort(t.customers, t.purchases, as_of=t.purchases.agg(F.max("sale_date")).scalar())
