@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from atelier.functions.typing_rules import MONEY_TYPE
 from atelier.plans.facts import copies, money, sale_sums, valid_tables, with_line_money, with_month
 from atelier.sources.staging import VALID_ROWS_SQL
 
@@ -222,6 +225,66 @@ GROUP BY 1, 2
 """
 
 
+# Lower bounds of the unit-price bands, in the shop's currency; the last band is open.
+PRICE_BAND_BOUNDS = (0, 10, 25, 50, 100)
+
+
+def price_band(price: Column, bounds=PRICE_BAND_BOUNDS) -> tuple[Column, Column]:
+    """(band_low, band_high) of a unit price: the bounds around it, high null for the top band.
+
+    A null price has no band (both null); a negative one gets a null low and the first
+    bound as high.
+    """
+    edges = [Decimal(str(b)) for b in bounds]
+    low = F.when(price.isNull() | (price < F.lit(edges[0])), F.lit(None))
+    high = F.when(price.isNull(), F.lit(None)).when(price < F.lit(edges[0]), F.lit(edges[0]))
+    for lo, hi in zip(edges, edges[1:]):
+        low = low.when(price < F.lit(hi), F.lit(lo))
+        high = high.when(price < F.lit(hi), F.lit(hi))
+    low = low.otherwise(F.lit(edges[-1]))
+    high = high.otherwise(F.lit(None))
+    return low.cast(MONEY_TYPE), high.cast(MONEY_TYPE)
+
+
+def category_price_bands(products: DataFrame, lines: DataFrame, bounds=PRICE_BAND_BOUNDS) -> DataFrame:
+    """Lines, units and net revenue per category and unit-price band.
+
+    Lines are summed per (product, band) before the catalogue join, so the hot
+    product reaches it as a handful of rows.
+    """
+    low, high = price_band(F.col("unit_price"), bounds)
+    per_product_band = (
+        with_line_money(lines)
+        .withColumn("band_low", low)
+        .withColumn("band_high", high)
+        .groupBy("product_id", "band_low", "band_high")
+        .agg(F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("units"), F.sum("net").alias("net"))
+    )
+    joined = per_product_band.join(products.select("product_id", "category"), "product_id")
+    return joined.groupBy("category", "band_low", "band_high").agg(
+        F.sum("lines").cast("bigint").alias("lines"),
+        F.sum("units").cast("bigint").alias("units"),
+        money(F.sum("net")).alias("net"),
+    )
+
+
+CATEGORY_PRICE_BANDS_SQL = VALID_ROWS_SQL + """,
+banded AS (
+  SELECT l.*,
+         CAST(CASE WHEN unit_price IS NULL OR unit_price < 0 THEN NULL
+                   WHEN unit_price < 10 THEN 0 WHEN unit_price < 25 THEN 10
+                   WHEN unit_price < 50 THEN 25 WHEN unit_price < 100 THEN 50 ELSE 100 END AS DECIMAL(12,2)) AS band_low,
+         CAST(CASE WHEN unit_price IS NULL THEN NULL WHEN unit_price < 0 THEN 0
+                   WHEN unit_price < 10 THEN 10 WHEN unit_price < 25 THEN 25
+                   WHEN unit_price < 50 THEN 50 WHEN unit_price < 100 THEN 100 END AS DECIMAL(12,2)) AS band_high
+  FROM valid_lines l)
+SELECT p.category, b.band_low, b.band_high, CAST(COUNT(*) AS BIGINT) AS lines,
+       CAST(SUM(b.quantity) AS BIGINT) AS units, CAST(SUM(b.net) AS DECIMAL(38,2)) AS net
+FROM banded b JOIN valid_products p ON b.product_id = p.product_id
+GROUP BY 1, 2, 3
+"""
+
+
 def country_month_revenue(customers: DataFrame, purchases: DataFrame, lines: DataFrame) -> DataFrame:
     """Net, units and distinct buyers per (customer country, month)."""
     per_customer_month = (
@@ -290,3 +353,8 @@ def category_month_revenue_job(spark: SparkSession, root: str) -> DataFrame:
 def country_month_revenue_job(spark: SparkSession, root: str) -> DataFrame:
     t = valid_tables(spark, root)
     return country_month_revenue(t.customers, t.purchases, t.lines)
+
+
+def category_price_bands_job(spark: SparkSession, root: str) -> DataFrame:
+    t = valid_tables(spark, root)
+    return category_price_bands(t.products, t.lines)
