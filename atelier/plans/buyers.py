@@ -189,6 +189,52 @@ GROUP BY 1, 2
 """
 
 
+def customer_channel_switching(purchases: DataFrame) -> DataFrame:
+    """Buyers whose dated orders span more than one sales channel, with first and latest channel.
+
+    The first order is the earliest by day, then smallest sale_id; the latest is the
+    newest by day, then largest sale_id. Each buyer's orders are folded into one row by
+    an aggregation that combines on the map side, so the guest account is no hot task.
+    """
+    known = purchases.where(F.col("customer_id").isNotNull() & F.col("sale_date").isNotNull())
+    per_buyer = known.groupBy("customer_id").agg(
+        F.count_distinct("channel").alias("channels"),
+        F.count_distinct("sale_id").alias("orders"),
+        F.min(F.struct("sale_date", "sale_id", "channel")).alias("first"),
+        F.max(F.struct("sale_date", "sale_id", "channel")).alias("latest"),
+    )
+    return per_buyer.where(F.col("channels") > 1).select(
+        "customer_id",
+        F.col("channels").cast("bigint").alias("channels"),
+        F.col("orders").cast("bigint").alias("orders"),
+        F.col("first.channel").alias("first_channel"),
+        F.col("latest.channel").alias("latest_channel"),
+    )
+
+
+CUSTOMER_CHANNEL_SWITCHING_SQL = VALID_ROWS_SQL + """,
+known AS (SELECT * FROM valid_purchases WHERE customer_id IS NOT NULL AND sale_date IS NOT NULL),
+firsts AS (
+  SELECT customer_id, channel AS first_channel,
+         ROW_NUMBER() OVER (PARTITION BY customer_id ORDER BY sale_date, sale_id, channel NULLS FIRST) AS r
+  FROM known),
+lasts AS (
+  SELECT customer_id, channel AS latest_channel,
+         ROW_NUMBER() OVER (PARTITION BY customer_id
+                            ORDER BY sale_date DESC, sale_id DESC, channel DESC NULLS LAST) AS r
+  FROM known),
+agg AS (
+  SELECT customer_id, COUNT(DISTINCT channel) AS channels, COUNT(DISTINCT sale_id) AS orders
+  FROM known GROUP BY 1)
+SELECT a.customer_id, CAST(a.channels AS BIGINT) AS channels, CAST(a.orders AS BIGINT) AS orders,
+       f.first_channel, l.latest_channel
+FROM agg a
+JOIN firsts f ON f.customer_id = a.customer_id AND f.r = 1
+JOIN lasts l ON l.customer_id = a.customer_id AND l.r = 1
+WHERE a.channels > 1
+"""
+
+
 def customer_lifetime_summary(purchases: DataFrame, lines: DataFrame) -> DataFrame:
     """Per buyer with a joined line: first and last order day, orders, lines, units, net, products."""
     joined = with_line_money(lines).join(
@@ -365,3 +411,7 @@ def customer_churn_by_cohort_job(spark: SparkSession, root: str) -> DataFrame:
     """As of the latest valid sale day in the data, with a three-month window."""
     t = valid_tables(spark, root)
     return customer_churn_by_cohort(t.customers, t.purchases, as_of=t.purchases.agg(F.max("sale_date")).scalar())
+
+
+def customer_channel_switching_job(spark: SparkSession, root: str) -> DataFrame:
+    return customer_channel_switching(valid_tables(spark, root).purchases)
