@@ -120,25 +120,22 @@ def sized_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def mixed_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The mix itself: one row for each time a document is taken, with the columns of ``docs``.
 
-    The last document of a source's budget is cut after its last word taken.
+    The last document of a source's budget is cut after its last word taken. Ids are
+    expected to be unique; rows without an id are left out.
     """
-    mixed = mix_sources(sized_documents(docs, labels)).where("taken > 0").select(
-        F.col("doc_id").alias("mixed_id"), "size", "taken"
+    mixed = mix_sources(sized_documents(docs, labels)).where("taken > 0").select("doc_id", "size", "taken")
+    whole = docs.select("doc_id", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"))
+    passes = F.ceil(F.col("taken") / F.col("size"))
+    taken = whole.join(mixed, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1).cast("bigint"), passes)))
+    words = F.least("size", F.col("taken") - (F.col("copy") - 1) * F.col("size")).cast("int")
+    partial = words < F.col("size")
+    start = F.array_join(
+        F.slice(F.regexp_extract_all("document.text", F.lit(f"({WORD_PATTERN})"), 1), F.lit(1), words), " "
     )
-    whole = F.col("taken").cast("bigint") % F.col("size") == 0
-    copies = F.ceil(F.col("taken") / F.col("size")).cast("int")
-    repeated = docs.join(mixed, docs.doc_id == mixed.mixed_id).withColumn(
-        "copy", F.explode(F.sequence(F.lit(1), copies))
-    )
-    cut = F.array_join(
-        F.slice(F.regexp_extract_all("text", F.lit(f"({WORD_PATTERN})"), 1), 1, (F.col("taken") % F.col("size")).cast("int")), " "
-    )
-    text = F.when(whole | (F.col("copy") < copies), F.col("text")).otherwise(cut)
-    return repeated.select(*[
-        text.alias(c) if c == "text"
-        else F.when(whole | (F.col("copy") < copies), F.col(c)).otherwise(F.length(cut)).cast("bigint").alias(c) if c == "n_chars"
-        else F.col(c)
-        for c in docs.columns
+    changed = {"text": start, "n_chars": F.length(start).cast("bigint")}
+    own = lambda c: F.col("document").getField(c)
+    return taken.select(*[
+        (F.when(partial, changed[c]).otherwise(own(c)) if c in changed else own(c)).alias(c) for c in docs.columns
     ])
 
 
