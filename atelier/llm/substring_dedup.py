@@ -19,7 +19,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,22 +27,17 @@ from atelier.llm.text import read_table, words_of
 from atelier.session import materialize
 
 WINDOW = 50
-ANCHOR_WORDS = 10
+ANCHOR_WORDS = 30
 # Source documents in a shard, and suspects streamed against one copy of it.
 SHARD_SOURCES, SHARD_SUSPECTS = 2000, 4000
+# Windows that one search covers; longer runs are searched in pieces side by side.
+_STRETCH = 256
+# Texts are hashed together up to this many bytes.
+_HASHED_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
-_MOST_CACHED = 1 << 20
-
-
-class _WordHashes(dict):
-    """64-bit hash of each word, remembered while there are not too many."""
-
-    def __missing__(self, word: str) -> int:
-        if len(self) > _MOST_CACHED:
-            self.clear()
-        value = self[word] = xxhash.xxh64_intdigest(word.encode("utf-8", "surrogatepass"))
-        return value
+_SPACE = np.zeros(256, bool)
+_SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -51,29 +45,66 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def _powers(base: int, n: int) -> np.ndarray:
-    steps = np.full(n, base, np.uint64)
-    steps[0] = 1
-    return np.cumprod(steps)
+_powers: dict[int, np.ndarray] = {}
+
+
+def _powers_of(base: int, n: int) -> np.ndarray:
+    known = _powers.get(base)
+    if known is None or len(known) < n:
+        steps = np.full(max(n, 2 * _HASHED_BYTES), base, np.uint64)
+        steps[0] = 1
+        known = np.cumprod(steps)
+        if n <= 2 * _HASHED_BYTES:
+            _powers[base] = known
+    return known[:n]
+
+
+def _stretch_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of each stretch of ``values``, equal for equal stretches wherever they lie."""
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * _powers_of(_BASE, len(values)), out=sums[1:])
+    return _mixed((sums[ends] - sums[starts]) * _powers_of(_INVERSE, len(values) + 1)[starts])
 
 
-def run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
+def word_hashes(texts: list[str | None]) -> list[np.ndarray]:
+    """A 64-bit hash of each word of each whole text."""
+    out: list[np.ndarray] = []
+    held: list[bytes] = []
+    size = 0
+
+    def flush() -> None:
+        data = np.frombuffer(b"\n".join(held) + b"\n", np.uint8)
+        edges = np.flatnonzero(np.diff(_SPACE[data], prepend=True))
+        starts, ends = edges[::2], edges[1::2]
+        hashes = _stretch_hashes(data.astype(np.uint64) + np.uint64(1), starts, ends)
+        after = np.cumsum([len(h) + 1 for h in held])
+        out.extend(np.split(hashes, np.searchsorted(starts, after[:-1])))
+
+    for text in texts:
+        encoded = (text or "").encode("utf-8", "surrogatepass")
+        if held and size + len(encoded) > _HASHED_BYTES:
+            flush()
+            held, size = [], 0
+        held.append(encoded)
+        size += len(encoded)
+    if held:
+        flush()
+    return out
+
+
+def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
     """Hash of each run of ``length`` words, from the words' own hashes."""
-    n = len(hashes)
-    if n < length:
-        return np.zeros(0, np.uint64)
-    power, back = _powers(_BASE, n), _powers(_INVERSE, n)
-    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(hashes * power[:n], dtype=np.uint64)))
-    return _mixed((sums[length:] - sums[:-length]) * back[: n - length + 1])
+    starts = np.arange(max(len(words) - length + 1, 0))
+    return _stretch_hashes(words, starts, starts + length)
 
 
-def window_anchors(hashes: np.ndarray, window: int) -> np.ndarray:
+def window_anchors(words: np.ndarray, window: int) -> np.ndarray:
     """For each window, the smallest hash of the runs of ``ANCHOR_WORDS`` words in it."""
-    least = run_hashes(hashes, min(ANCHOR_WORDS, window))
-    wide = max(window - ANCHOR_WORDS, 0) + 1
-    if len(least) < wide:
+    if len(words) < window:
         return np.zeros(0, np.uint64)
-    width = 1
+    run = min(ANCHOR_WORDS, window)
+    least = run_hashes(words, run)
+    wide, width = window - run + 1, 1
     while width < wide:
         step = min(width, wide - width)
         least = np.minimum(least[:-step], least[step:])
@@ -81,20 +112,15 @@ def window_anchors(hashes: np.ndarray, window: int) -> np.ndarray:
     return least
 
 
-def _hashes_of(words: list[str], known: _WordHashes) -> np.ndarray:
-    return np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
-
-
 def anchors(docs: DataFrame, window: int = WINDOW) -> DataFrame:
-    """``doc_id, anchor``: the distinct anchors of each document's windows."""
+    """``doc_id, anchor``: the anchors of each document's windows, once per run of windows."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _WordHashes()
         for batch in batches:
             found = []
-            for text in batch.column("text"):
-                words = words_of(text.as_py())
-                found.append(np.unique(window_anchors(_hashes_of(words, known), window)) if len(words) >= window else np.zeros(0, np.uint64))
+            for words in word_hashes(batch.column("text").to_pylist()):
+                own = window_anchors(words, window)
+                found.append(own[np.flatnonzero(np.concatenate(([True], own[1:] != own[:-1])))] if len(own) else own)
             ids = np.repeat(batch.column("doc_id").to_numpy(), [len(f) for f in found])
             values = np.concatenate(found).view(np.int64) if found else np.zeros(0, np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(values)], ["doc_id", "anchor"])
@@ -102,56 +128,69 @@ def anchors(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id bigint, anchor bigint")
 
 
+def _runs(marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last-plus-one positions of each run of True."""
+    edges = np.flatnonzero(np.diff(np.concatenate(([False], marks, [False])).astype(np.int8)))
+    return edges[::2], edges[1::2]
+
+
 def earlier_windows(
-    sources: list[tuple[int, list[str]]], suspects: list[tuple[int, list[str]]], window: int
+    sources: list[tuple[int, np.ndarray, np.ndarray]], suspects: list[tuple[int, np.ndarray, np.ndarray]], window: int
 ) -> list[np.ndarray]:
-    """For each suspect, which of its windows occur in a source with a smaller id.
+    """For each suspect, which of its marked windows occur in a source with a smaller id.
 
-    All suspects search at once, a word a step. Each looks backward from the end of a window.
-    Where the words no longer occur, no window that holds them can match, so the next one
-    tried starts after that place. A whole window's occurrence is followed to the right.
+    Both lists hold a document's id, its words' hashes and marks of the windows in question;
+    only marked parts are indexed and searched. All searches take a step at a time together.
+    Each looks backward from the end of a window. Where the words no longer occur, no window
+    that holds them can match, so the next one tried starts after that place. A whole
+    window's occurrence is followed to the right.
     """
-    places: dict[str, int] = {}
-    text, owner = [], []
-    for doc, words in sources:
-        own = np.fromiter((places.setdefault(w, len(places) + 2) for w in words), np.int64, len(words))
-        text.append(np.append(own, 1))  # 1 ends a document
-        owner.append(np.full(len(own) + 1, doc))
-    joined, owner = np.concatenate(text), np.concatenate(owner)
+    found = [np.zeros(len(marks), bool) for _, _, marks in suspects]
+    parts, owner = [], []
+    for doc, words, marks in sources:
+        for first, end in zip(*_runs(marks)):
+            parts.append(words[first : end + window - 1])
+            owner.append(np.full(end - first + window, doc))
+    lanes = [
+        (k, at, words[at : min(at + _STRETCH, end) + window - 1])
+        for k, (_, words, marks) in enumerate(suspects)
+        for first, end in zip(*_runs(marks))
+        for at in range(first, end, _STRETCH)
+    ]
+    if not parts or not lanes:
+        return found
+    known, numbers = np.unique(np.concatenate(parts), return_inverse=True)
+    joined = np.ones(len(numbers) + len(parts), np.int64)  # 1 ends each part
+    lengths = np.array([len(p) for p in parts])
+    joined[np.arange(len(numbers)) + np.repeat(np.arange(len(parts)), lengths)] = numbers + 2
+    owner = np.concatenate(owner)
     index = FmIndex(joined, window)
-    starts = np.flatnonzero(np.diff(index.kind[index.order], prepend=0))
-    least = np.minimum.reduceat(owner[index.order], starts)
+    least = np.minimum.reduceat(owner[index.order], np.flatnonzero(np.diff(index.kind[index.order], prepend=0)))
     earliest = least[index.kind - 1]  # smallest id among the documents with the words that start here
 
-    found = [np.zeros(max(len(words) - window + 1, 0), bool) for _, words in suspects]
-    asked = [np.fromiter((places.get(w, 0) for w in words), np.int64, len(words)) for _, words in suspects]
-    lane = np.array([k for k, a in enumerate(asked) if len(a) >= window], np.int64)
-    if not len(lane):
-        return found
-    flat = np.concatenate(asked)
-    offset = np.cumsum([0, *map(len, asked)])[:-1][lane]
-    size = np.array([len(a) for a in asked])[lane]
-    end = np.full(len(lane), window)
-    at, low, high = end.copy(), np.zeros(len(lane), np.int64), np.full(len(lane), len(joined))
+    words = np.concatenate([w for _, _, w in lanes])
+    place = np.minimum(np.searchsorted(known, words), len(known) - 1)
+    asked = np.where(known[place] == words, place + 2, 0)
+    size = np.array([len(w) for _, _, w in lanes])
+    offset, lane = np.cumsum(size) - size, np.arange(len(lanes))
+    end = np.full(len(lanes), window)
+    at, low, high = end.copy(), np.zeros(len(lanes), np.int64), np.full(len(lanes), len(joined))
     while len(lane):
-        word = flat[offset + at - 1]
+        word = asked[offset + at - 1]
         low, high = index.extend(word, low, high)
         at = at - 1
         gone = (word == 0) | (low >= high)
         whole = ~gone & (end - at == window)
         end = np.where(gone, at + 1 + window, end)
         for k in np.flatnonzero(whole).tolist():
-            own, start, place = lane[k], int(at[k]), int(index.order[low[k]])
-            more, step = 0, 64
-            while True:  # follow the match to the right, in growing strides
-                mine = asked[own][start + window + more : start + window + more + step]
-                theirs = joined[place + window + more : place + window + more + len(mine)]
-                apart = np.flatnonzero(mine[: len(theirs)] != theirs)
-                more += int(apart[0]) if len(apart) else len(theirs)
-                if len(apart) or len(theirs) < step:
-                    break
-                step *= 4
-            found[own][start : start + more + 1] |= earliest[place : place + more + 1] < suspects[own][0]
+            suspect, first, _ = lanes[lane[k]]
+            start, spot = int(at[k]), int(index.order[low[k]])
+            mine = asked[offset[k] + start + window : offset[k] + size[k]]
+            theirs = joined[spot + window : spot + window + len(mine)]
+            apart = np.flatnonzero(mine[: len(theirs)] != theirs)
+            more = int(apart[0]) if len(apart) else len(theirs)
+            mine = slice(first + start, first + start + more + 1)
+            found[suspect][mine] |= earliest[spot : spot + more + 1] < suspects[suspect][0]
             end[k] = start + window + more + 1
         again = gone | whole
         at = np.where(again, end, at)
@@ -162,12 +201,6 @@ def earlier_windows(
     return found
 
 
-def _runs(marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """First and last-plus-one positions of each run of True."""
-    edges = np.flatnonzero(np.diff(np.concatenate(([False], marks, [False])).astype(np.int8)))
-    return edges[::2], edges[1::2]
-
-
 def repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """``doc_id, first_word, end_word``: runs of words that an earlier document has too.
 
@@ -180,8 +213,8 @@ def repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     )
     hits = marked.join(first, "anchor").where("source < doc_id")
     hits = materialize(hits.select("doc_id", "source", "anchor"), "substring_dedup")
-    sources = hits.select("source").distinct()
-    shards = -(-sources.count() // SHARD_SOURCES) or 1
+    sources = hits.groupBy("source").agg(F.collect_set("anchor").alias("anchors"))
+    shards = -(-hits.select("source").distinct().count() // SHARD_SOURCES) or 1
     shard = lambda c: F.pmod(F.xxhash64(c), F.lit(shards))
     suspects = hits.groupBy("doc_id", shard("source").alias("shard")).agg(F.collect_set("anchor").alias("anchors"))
     # A shard whose sources very many documents repeat is copied, and its suspects are split.
@@ -190,37 +223,34 @@ def repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     )
     copies = materialize(copies, "substring_dedup")
     asked = suspects.join(copies, "shard").select(
-        "doc_id", "shard", F.pmod(F.xxhash64("doc_id"), F.col("copies")).cast("int").alias("copy"), "anchors"
+        "doc_id", "shard", F.pmod(F.xxhash64("doc_id"), F.col("copies")).cast("int").alias("copy"), "anchors",
+        F.lit(False).alias("is_source"),
     )
-    indexed = sources.select(F.col("source").alias("doc_id"), shard("source").alias("shard")).join(copies, "shard").select(
-        "doc_id", "shard", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy"),
-        F.lit(None).cast("array<bigint>").alias("anchors"),
+    indexed = sources.select(F.col("source").alias("doc_id"), shard("source").alias("shard"), "anchors").join(
+        copies, "shard"
+    ).select(
+        "doc_id", "shard", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy"), "anchors",
+        F.lit(True).alias("is_source"),
     )
     routed = docs.join(asked.union(indexed), "doc_id")
 
     def run(group: pa.Table) -> pa.Table:
-        ids, lists = group.column("doc_id").to_pylist(), group.column("anchors")
-        texts = [words_of(t.as_py()) for t in group.column("text")]
-        is_source = [not a.is_valid for a in lists]
-        suspects = [(i, t) for i, t, s in zip(ids, texts, is_source) if not s]
-        found = earlier_windows([(i, t) for i, t, s in zip(ids, texts, is_source) if s], suspects, window)
-        known = _WordHashes()
-        out: dict[str, list[np.ndarray]] = {c: [] for c in ("doc_id", "first_word", "end_word", "open")}
-        for (doc, words), marks, wanted in zip(suspects, found, (a for a in lists if a.is_valid)):
-            first, end = _runs(marks)
-            hashes = _hashes_of(words, known)
-            wanted = np.array(wanted.as_py(), np.int64).view(np.uint64)
-            left = np.flatnonzero(~marks & np.isin(window_anchors(hashes, window), wanted))
-            out["doc_id"].append(np.full(len(first) + len(left), doc))
-            out["first_word"].append(np.concatenate((first, left)))
-            out["end_word"].append(np.concatenate((end + window - 1, left + window)))
-            values = run_hashes(hashes, window)[left].view(np.int64)
-            out["open"].append(np.ma.concatenate((np.ma.masked_all(len(first), np.int64), values)))
-        joined = {c: np.concatenate(v) if v else np.zeros(0, np.int64) for c, v in out.items() if c != "open"}
-        open_ = np.ma.concatenate(out["open"]) if out["open"] else np.ma.zeros(0, np.int64)
-        return pa.table(
-            {**{c: pa.array(v.astype(np.int64)) for c, v in joined.items()}, "open": pa.array(open_.data.astype(np.int64), mask=np.ma.getmaskarray(open_))}
-        )
+        sources, suspects = [], []
+        for doc, words, wanted, is_source in zip(
+            group.column("doc_id").to_pylist(), word_hashes(group.column("text").to_pylist()),
+            group.column("anchors"), group.column("is_source").to_pylist(),
+        ):
+            wanted = wanted.values.to_numpy().view(np.uint64)
+            (sources if is_source else suspects).append((doc, words, np.isin(window_anchors(words, window), wanted)))
+        out: list[tuple[np.ndarray, ...]] = [(np.zeros(0, np.int64),) * 5]
+        for (doc, words, marks), found in zip(suspects, earlier_windows(sources, suspects, window)):
+            first, end = _runs(found)
+            left = np.flatnonzero(marks & ~found)
+            hashes = run_hashes(words, window)[left].view(np.int64)
+            out.append((np.full(len(first), doc), first, end + window - 1, np.zeros(len(first), np.int64), np.zeros(len(first), np.int64)))
+            out.append((np.full(len(left), doc), left, left + window, hashes, np.ones(len(left), np.int64)))
+        doc, first, end, hashes, is_open = (np.concatenate(column).astype(np.int64) for column in zip(*out))
+        return pa.table({"doc_id": doc, "first_word": first, "end_word": end, "open": pa.array(hashes, mask=is_open == 0)})
 
     found = routed.groupBy("shard", "copy").applyInArrow(
         run, "doc_id bigint, first_word bigint, end_word bigint, open bigint"
