@@ -63,8 +63,8 @@ def materialize(df: DataFrame, job: str) -> DataFrame:
     if root is None:
         return df
     folder = f"{root}/atelier/{job}/{uuid.uuid4().hex}"
-    df.write.parquet(folder)
-    return spark.read.parquet(folder)
+    df.write.option("compression", "zstd").parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
 
 
 def run_folder(spark: SparkSession, job: str, *keys: str) -> str:
