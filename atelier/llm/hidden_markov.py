@@ -33,7 +33,7 @@ END = "\n"  # no word holds a line end, so the mark is never confused with one
 GROUP_CHARS = 16_000_000
 # Training reads texts in stretches of this many tokens; scoring reads them whole.
 STRETCH = 256
-# The first guess of the states comes from this many training texts, those with the smallest hashed ids.
+# The first guess of the states comes from about this many training texts, drawn by hashed id.
 SEED_TEXTS = 2000
 
 
@@ -61,7 +61,7 @@ def _grouped(docs: DataFrame) -> DataFrame:
                 words = words_of(lower_ascii(text.as_py() or ""))
                 own = np.fromiter((places.setdefault(w, len(places)) for w in words), np.int32, len(words))
                 own = np.append(own, np.int32(0))
-                tokens.append(own.tobytes())
+                tokens.append(_packed(own))
                 if not held:
                     training.append(own)
             n = np.bincount(np.concatenate(training), minlength=len(places)) if training else np.zeros(len(places), int)
@@ -76,6 +76,15 @@ def _grouped(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, ", ".join(f"{f.name} {_SQL[str(f.type)]}" for f in _GROUPED))
 
 
+def _packed(places: np.ndarray) -> bytes:
+    """Places as one run of bytes for each of their four bytes, which compresses well."""
+    return places.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<i4").ravel()
+
+
 _GROUPED = pa.schema(
     {"block": pa.int64(), "doc_id": pa.int64(), "held_out": pa.bool_(), "tokens": pa.binary(), "word": pa.string(), "at": pa.int32(), "n": pa.int64()}
 )
@@ -108,7 +117,7 @@ def encode(docs: DataFrame) -> DataFrame:
     grouped = materialize(_grouped(docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text", "held_out")), "hidden_markov")
     entries = grouped.where("word is not null").select("block", "word", "at", "n")
     words = materialize(entries.groupBy("word").agg(F.sum("n").alias("c")), "hidden_markov")
-    words = materialize(words.withColumn("class", _word_classes(words)), "hidden_markov")
+    words = words.withColumn("class", _word_classes(words))
     sums = words.where("c > 0").groupBy("class").agg(F.sum("c").alias("c"), F.count(F.lit(1)).alias("v")).collect()
     total, distinct = sum(r["c"] for r in sums), sum(r["v"] for r in sums)
     size = np.zeros(CLASSES)
@@ -124,7 +133,7 @@ def encode(docs: DataFrame) -> DataFrame:
         base = np.log10((c + 0.5) / (total + 0.5 * (distinct + 1)))
         # A class that is one known word gives it all its weight.
         inner = np.where((kind <= FREQUENT) & (c > 0), 0.0, np.log10((c + 0.5) / (size[kind] + 0.5 * (kinds[kind] + 1))))
-        own = [np.frombuffer(t.as_py(), np.int32) for t in texts.column("tokens")]
+        own = [_unpacked(t.as_py()) for t in texts.column("tokens")]
         return pa.table(
             {
                 "doc_id": texts.column("doc_id"),
@@ -148,8 +157,10 @@ def encode(docs: DataFrame) -> DataFrame:
 
 def first_guess(encoded: DataFrame, states: int) -> Model:
     """States that start from groups of texts with like words, found in a bounded sample."""
-    order = F.xxhash64("doc_id", F.lit("states"))
-    rows = encoded.where(~F.col("held_out")).select(order.alias("order"), F.substring("classes", 1, 2 * 4096).alias("classes")).orderBy("order").limit(SEED_TEXTS).collect()
+    training = encoded.where(~F.col("held_out"))
+    draw = F.pmod(F.xxhash64("doc_id", F.lit("states")), F.lit(1 << 40))
+    few = training.where(draw < (SEED_TEXTS << 40) // max(training.count(), 1))
+    rows = sorted(few.select("doc_id", F.substring("classes", 1, 2 * 4096).alias("classes")).collect(), key=str)
     counts = np.zeros((max(len(rows), 1), CLASSES))
     for row, r in zip(counts, rows):
         np.add.at(row, np.frombuffer(r["classes"], np.uint16), 1)
