@@ -1,6 +1,6 @@
 """Sketch-based estimates for dashboards: distinct buyers and revenue quantiles.
 
-HyperLogLog++ (approx_count_distinct) and the Greenwald-Khanna style quantile sketch
+HyperLogLog sketches and the Greenwald-Khanna style quantile sketch
 (percentile_approx) merge partial states map-side, so the shuffle carries one small
 sketch per group and map task no matter how many rows a group holds.
 """
@@ -14,28 +14,28 @@ from atelier.functions.measures import month_start
 from atelier.plans.customers import _country_revenue
 from atelier.plans.facts import valid_tables
 
-# Relative standard deviation of the distinct-count sketch: 1.5% keeps a 5% error
-# bound beyond three standard deviations, with 8,192 registers per group.
-BUYERS_RSD = 0.015
+# Log2 of the sketch's registers. Small counts are kept as single hashes and come out exact;
+# large ones have a standard error of about 0.8%, far within 5%.
+BUYERS_SKETCH = 14
 # Accuracy of the quantile sketch: rank error about n / 10,000.
 QUANTILE_ACCURACY = 10000
 
 
-def approx_monthly_buyers(purchases: DataFrame, rsd: float = BUYERS_RSD) -> DataFrame:
+def approx_monthly_buyers(purchases: DataFrame, sketch: int = BUYERS_SKETCH) -> DataFrame:
     """Estimated distinct buyers per (order month, channel); null month and channel are groups."""
     known = purchases.where(F.col("customer_id").isNotNull())
     return known.groupBy(month_start(F.col("sale_date")).alias("month"), "channel").agg(
-        F.approx_count_distinct("customer_id", rsd).cast("double").alias("buyers_estimate")
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", sketch)).cast("double").alias("buyers_estimate")
     )
 
 
-def approx_product_buyers(purchases: DataFrame, lines: DataFrame, rsd: float = BUYERS_RSD) -> DataFrame:
+def approx_product_buyers(purchases: DataFrame, lines: DataFrame, sketch: int = BUYERS_SKETCH) -> DataFrame:
     """Estimated distinct buyers per product, with the exact number of joined lines."""
     joined = lines.select("sale_id", "product_id").join(
         purchases.where(F.col("customer_id").isNotNull()).select("sale_id", "customer_id"), "sale_id"
     )
     return joined.groupBy("product_id").agg(
-        F.approx_count_distinct("customer_id", rsd).cast("double").alias("buyers_estimate"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", sketch)).cast("double").alias("buyers_estimate"),
         F.count(F.lit(1)).alias("lines"),
     )
 

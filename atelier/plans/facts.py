@@ -104,6 +104,11 @@ LINE_FACT_COLUMNS = (
     "sale_id", "product_id", "customer_id", "sale_date", "month", "channel", "campaign", "brand", "category",
     "quantity", "unit_price", "discount", "gross", "net", "cost", "profit", "margin",
 )
+LINE_FACT_SCHEMA = (
+    "sale_id bigint, product_id bigint, customer_id bigint, sale_date date, month date, channel string, "
+    "campaign string, brand string, category string, quantity int, unit_price decimal(12,2), discount decimal(12,2), "
+    "gross decimal(38,2), net decimal(38,2), cost decimal(38,2), profit decimal(38,2), margin double"
+)
 
 
 def line_fact(products: DataFrame, purchases: DataFrame, lines: DataFrame) -> DataFrame:
@@ -134,15 +139,15 @@ def line_fact(products: DataFrame, purchases: DataFrame, lines: DataFrame) -> Da
 def write_line_fact(fact: DataFrame, path: str) -> None:
     """Write the fact table partitioned by month, replacing it whole.
 
-    Each task sorts its rows by month and writes one file per month it holds, so no
-    shuffle gathers a whole month into one task.
+    Rows are gathered by month first, so a month has a few files however many tasks made
+    its rows; large months are split over several tasks.
     """
-    fact.write.mode("overwrite").partitionBy("month").parquet(path)
+    fact.hint("rebalance", "month").write.mode("overwrite").partitionBy("month").parquet(path)
 
 
 def read_line_fact(spark: SparkSession, path: str) -> DataFrame:
-    """Read a written fact table back with its columns in their documented order."""
-    return spark.read.parquet(path).select(*LINE_FACT_COLUMNS)
+    """Read a written fact table back, its columns in their documented order; it may have no rows."""
+    return spark.read.schema(LINE_FACT_SCHEMA).parquet(path).select(*LINE_FACT_COLUMNS)
 
 
 LINE_FACT_SQL = VALID_ROWS_SQL + """
