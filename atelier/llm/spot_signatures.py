@@ -1,7 +1,7 @@
 """Document fingerprints from spot signatures: short chains of content words after common words.
 
 Common words such as articles and prepositions anchor the chains. Navigation, tables and lists
-have few of them, so a fingerprint follows a document's prose. Two fingerprints are compared as
+have few of them, so a fingerprint follows a document's prose where it has any. Two fingerprints are compared as
 sets (Jaccard likeness), and only if their sizes lie close enough for the least likeness asked
 for. Everything is built-in DataFrame functions.
 """
@@ -21,8 +21,11 @@ ANCHORS = (
     "con del el en las los no para por se su y"
 ).split()
 CHAIN = 3
-# A text with fewer chains than this also counts its single content words.
-FEW_CHAINS = 8
+# Where no common word stands among this many words, every further content word is an anchor, so
+# lists and tables have signatures of their own.
+GAP = 8
+# A text of fewer words than this also counts its single content words.
+FEW_WORDS = 40
 # Set sizes in one length class differ by less than this factor.
 LENGTH_STEP = 1.25
 LEAST_LIKENESS = 0.05
@@ -34,23 +37,36 @@ def with_signatures(docs: DataFrame, text: str, name: str) -> DataFrame:
     """Add ``name``, the sorted set of hashed spot signatures of the column ``text``.
 
     A signature is an anchor with the next three content words, less at the end of the text.
-    Letters and digits make words; case does not count. A text without words has no signatures.
+    Anchors are the common words, and the content words more than GAP words after the last common
+    one or before the first. A short text's single content words are signatures too. Letters and
+    digits make words; case does not count. A text without words has no signatures.
     """
     words, content, spots = (f"__{name}_{c}" for c in ("words", "content", "spots"))
-    anchor = lambda word: word.isin(ANCHORS)
-    split = docs.withColumn(words, F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"))
-    split = split.withColumn(content, F.filter(words, lambda w: ~anchor(w) & (w != "")))
-    last = F.size(words) - 1
-    split = split.withColumn(spots, F.filter(F.sequence(F.lit(0), last), lambda i: anchor(F.get(words, i))))
-    empty = F.when(F.get(words, F.lit(0)) == "", 1).otherwise(0)  # text that starts with a sign
-    # Before the j-th anchor, at position p, lie p - j content words.
-    chain = lambda p, j: F.hash(
-        F.get(words, p), *[F.get(content, p - j - empty + k) for k in range(CHAIN)]
-    )
-    chains = F.transform(spots, chain)
+    common = lambda word: word.isin(ANCHORS)
+    tokens = F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+")
+    split = docs.withColumn(words, F.filter(tokens, lambda w: w != ""))
+    split = split.withColumn(content, F.filter(words, lambda w: ~common(w)))
+    places = F.filter(F.sequence(F.lit(0), F.greatest(F.size(words) - 1, F.lit(0))), lambda i: common(F.get(words, i)))
+    # The first entry stands for a common word so far ahead of the text that its gap begins with the text.
+    split = split.withColumn(spots, F.concat(F.array(F.lit(-GAP - 1)), places))
+
+    def chain(place: Column, following: Column) -> Column:
+        return F.hash(F.get(words, place), *[F.get(content, following + k) for k in range(CHAIN)])
+
+    def in_gap(place: Column, before: Column) -> Column:
+        """Chains of the content words far behind the common word at ``place``; ``before`` stand ahead of them."""
+        first = place + GAP + 1
+        end = F.coalesce(F.get(spots, before + 1), F.size(words))
+        return F.when(first < end, F.transform(F.sequence(first, end - 1), lambda i: chain(i, i - before + 1))).otherwise(
+            F.array().cast("array<int>")
+        )
+
+    # Ahead of common word j, counted from 0, at place p stand p - j content words.
+    at_common = F.transform(F.slice(spots, 2, F.size(spots)), lambda p, j: chain(p, p - j))
+    chains = F.concat(at_common, F.flatten(F.transform(spots, in_gap)))
     single = F.transform(content, lambda w: F.hash(w))
-    all_ = F.when(F.size(spots) < FEW_CHAINS, F.concat(chains, single)).otherwise(chains)
-    return split.withColumn(name, F.array_sort(F.array_distinct(all_))).drop(words, content, spots)
+    signatures = F.when(F.size(words) < FEW_WORDS, F.concat(chains, single)).otherwise(chains)
+    return split.withColumn(name, F.array_sort(F.array_distinct(signatures))).drop(words, content, spots)
 
 
 def length_class(signatures: Column) -> Column:

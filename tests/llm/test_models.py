@@ -79,6 +79,12 @@ def test_scores_count_every_token_and_beat_word_frequencies(documents, prose, od
     assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
 
 
+def test_fingerprints_of_lists_without_common_words_survive_edits(documents):
+    lists = [" | ".join(f"item{k}x{n}" for n in range(200)) for k in range(3)]  # made up for the test
+    for row in spot_signatures.fingerprint_edits(documents(lists)).collect():
+        assert row.near_edited > 0.5 and row.near_next == 0
+
+
 def test_fingerprints_survive_edits_and_tell_texts_apart(documents, monkeypatch):
     monkeypatch.setattr(spot_signatures, "RANGE_ROWS", 7)
     draw = random.Random(6)
