@@ -1,11 +1,11 @@
 """Refreshing every report: the 25 analyses written as tables, restartable.
 
-The staging tables are typed once into a snapshot, so every analysis sees the same
-valid rows and scans typed columnar data. Each analysis then writes its result into a
-fresh folder and, only after that write has committed, records it in a manifest. A
-table is current only through its manifest entry, so a stop mid-write never exposes a
-half-written table, and a restart of the same run skips every analysis already
-recorded. Nothing is deleted: a rerun writes new folders and a new manifest entry.
+A run first writes typed tables, so every analysis sees the same valid rows and scans typed
+columns. Each analysis then writes its result into a fresh folder and, only after that write has
+finished, the run records it. Reports are read through these records, so a half-written table is
+never seen and each new result replaces the last one whole. A run that was stopped goes on with
+what is missing; after a finished run the next call starts anew. Nothing is deleted. Let only one
+refresh write to a folder at a time.
 """
 
 from __future__ import annotations
@@ -13,13 +13,17 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 from datetime import date
+from decimal import Decimal
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from atelier.functions.measures import MONEY_SUM_TYPE
 from atelier.plans import channels, customers, products, trends
-from atelier.sources.staging import TABLES, Staging, load_valid
+from atelier.session import read_if_written, run_folder
+from atelier.sources.csv_ingest import ingest_exports
+from atelier.sources.staging import TABLES, Staging, load_valid, with_numbered_buyers
+from atelier.sources.typed_load import load_typed, read_typed
 
 Analysis = Callable[[Staging, object], DataFrame]
 
@@ -57,44 +61,49 @@ ANALYSES: dict[str, Analysis] = {
     "brand_repeat_customers": lambda t, as_of: customers.brand_repeat_customers(t.products, t.purchases, t.lines),
 }
 
-_TYPED = "_typed"
+# Analyses that return buyers. Exports may hold buyer ids that are not numbers, such as a shared
+# guest account; these reports leave them out, while all others count their orders.
+BUYER_REPORTS = frozenset(
+    (
+        "customer_totals", "top_customers_by_country", "loss_making_purchases", "customer_revenue_segments",
+        "category_completists", "top_percentile_customers", "quantity_growth_streaks", "customer_cumulative_spend",
+        "multi_category_customers", "brand_repeat_customers",
+    )
+)
 
+# What a run records: its typed tables, each report, and at last that it is finished.
+_RECORD = (
+    "run bigint, run_key string, report_name string, path string, row_count bigint, control_total decimal(38,2)"
+)
+_TYPED, _FINISHED = "_typed", "_finished"
 
-def _manifest(spark: SparkSession, out_root: str, run_key: str) -> DataFrame | None:
-    try:
-        m = spark.read.parquet(f"{out_root}/_manifest")
-    except AnalysisException:
-        return None
-    return m.where(F.col("run_key") == run_key)
 
+def _records(spark: SparkSession, out_root: str) -> DataFrame:
+    return read_if_written(spark, f"{out_root}/_runs", _RECORD)
 
-def _record(spark: SparkSession, out_root: str, run_key: str, name: str, path: str, rows: int) -> None:
-    entry = spark.createDataFrame(
-        [(name, run_key, path, rows)], "report_name string, run_key string, path string, row_count bigint"
-    )
-    entry.coalesce(1).write.mode("append").parquet(f"{out_root}/_manifest")
 
+def read_report(spark: SparkSession, out_root: str, name: str) -> DataFrame:
+    """The current result of the report ``name``: the one written last."""
+    of_name = _records(spark, out_root).where(F.col("report_name") == name)
+    latest = of_name.orderBy(F.col("run").desc()).select("path").first()
+    if latest is None:
+        raise LookupError(f"{out_root} has no report {name}")
+    return spark.read.parquet(latest["path"])
 
-def _snapshot_typed(spark: SparkSession, root: str, folder: str) -> Staging:
+
+def _type_tables(spark: SparkSession, root: str, folder: str) -> None:
     valid = load_valid(spark, root)
     for t in TABLES:
-        valid.table(t).write.parquet(f"{folder}/{t}")
-    return read_snapshot(spark, folder)
-
+        valid.table(t).write.parquet(f"{folder}/typed/{t}")
 
-def read_snapshot(spark: SparkSession, folder: str) -> Staging:
-    """The typed tables of a snapshot folder."""
-    frames = [spark.read.parquet(f"{folder}/{t}") for t in TABLES]
-    return Staging(*frames)
 
-
-def report_path(spark: SparkSession, out_root: str, name: str, run_key: str) -> str | None:
-    """Folder of the recorded result of ``name`` in run ``run_key``, or None."""
-    m = _manifest(spark, out_root, run_key)
-    if m is None:
-        return None
-    rows = m.where(F.col("report_name") == name).select("path").limit(1).collect()
-    return rows[0][0] if rows else None
+def _write_report(result: DataFrame, folder: str) -> tuple[int, Decimal | None]:
+    """Write a result; returns its rows and the sum of its first money column, if it has one."""
+    result.write.parquet(folder)
+    amounts = [f.name for f in result.schema if f.dataType.simpleString() == MONEY_SUM_TYPE]
+    total = F.sum(amounts[0]) if amounts else F.lit(None)
+    written = result.sparkSession.read.schema(result.schema).parquet(folder)
+    return tuple(written.agg(F.count(F.lit(1)), total.cast(MONEY_SUM_TYPE)).first())
 
 
 def refresh_all(
@@ -102,55 +111,73 @@ def refresh_all(
     root: str,
     out_root: str,
     as_of: date | str | None = None,
-    run_key: str | None = None,
     analyses: dict[str, Analysis] | None = None,
+    load: Callable[[SparkSession, str, str], None] = _type_tables,
 ) -> DataFrame:
     """Run every analysis on the staging tables under ``root`` and write each to ``out_root``.
 
-    A run is identified by ``run_key`` (default: the input folder and the as_of day);
-    calling again with the same key resumes it, rerunning only analyses without a
-    manifest entry. Returns report_name and row_count for the run.
+    If the last run with this input, day and choice of analyses was stopped, it goes on from
+    there with the tables it had read. ``load`` writes the typed tables of ``root`` to the folder
+    it is given. Returns report_name, row_count and control_total, the sum of the report's first
+    money column. ``read_report`` reads the results.
     """
-    as_of_day = date.fromisoformat(str(as_of)) if as_of is not None else date.today()
-    key = run_key or _stable_key(root, as_of_day.isoformat())
+    day = date.fromisoformat(str(as_of)) if as_of is not None else date.today()
     chosen = analyses or ANALYSES
-    m = _manifest(spark, out_root, key)
-    recorded = {} if m is None else {r[0]: r[1] for r in m.select("report_name", "path").collect()}
-
-    if _TYPED in recorded:
-        typed = read_snapshot(spark, recorded[_TYPED])
+    key = "|".join([root, day.isoformat(), *sorted(chosen)])
+    records = _records(spark, out_root)
+    last = records.agg(F.max("run")).first()[0] or 0
+    done = {r.report_name: r for r in records.where(F.col("run") == last).collect()}  # a row per report
+    run = last
+    if not done or _FINISHED in done or any(r.run_key != key for r in done.values()):
+        run, done = last + 1, {}
+
+    def record(name: str, path: str | None, rows: int | None = None, total: Decimal | None = None) -> None:
+        entry = spark.createDataFrame([(run, key, name, path, rows, total)], _RECORD)
+        entry.coalesce(1).write.mode("append").parquet(f"{out_root}/_runs")
+
+    if _TYPED in done:
+        folder = done[_TYPED].path
     else:
-        folder = f"{out_root}/{_TYPED}/run={key}/attempt={uuid.uuid4().hex}"
-        typed = _snapshot_typed(spark, root, folder)
-        _record(spark, out_root, key, _TYPED, folder, 0)
-
+        folder = f"{out_root}/{_TYPED}/{uuid.uuid4().hex}"
+        load(spark, root, folder)
+        record(_TYPED, folder)
+    typed = read_typed(spark, folder)
     for name, analysis in chosen.items():
-        if name in recorded:
-            continue
-        folder = f"{out_root}/{name}/run={key}/attempt={uuid.uuid4().hex}"
-        analysis(typed, as_of_day).write.parquet(folder)
-        rows = spark.read.parquet(folder).count()
-        _record(spark, out_root, key, name, folder, rows)
-
-    result = _manifest(spark, out_root, key)
+        if name not in done:
+            tables = with_numbered_buyers(typed) if name in BUYER_REPORTS else typed
+            folder = f"{out_root}/{name}/{uuid.uuid4().hex}"
+            record(name, folder, *_write_report(analysis(tables, day), folder))
+    record(_FINISHED, None)
     return (
-        result.where(F.col("report_name").isin(list(chosen)))
-        .groupBy("report_name")
-        .agg(F.min("row_count").alias("row_count"))
+        _records(spark, out_root)
+        .where((F.col("run") == run) & F.col("report_name").isin(list(chosen)))
+        .select("report_name", "row_count", "control_total")
     )
 
 
-def _stable_key(*parts: str) -> str:
-    import hashlib
+def reports_from_exports(
+    spark: SparkSession,
+    exports: str,
+    out_root: str,
+    as_of: date | str | None = None,
+    analyses: dict[str, Analysis] | None = None,
+) -> DataFrame:
+    """From the shop's CSV exports, ``<exports>/<table>``, to every report, as ``refresh_all``.
+
+    The exports are loaded as text, ids too; a header with wrong names stops the run. Rows that
+    fail the typing rules go to the quarantine folder beside the typed tables.
+    """
+
+    def load(spark: SparkSession, root: str, folder: str) -> None:
+        ingest_exports(spark, {t: f"{root}/{t}" for t in TABLES}, f"{folder}/staging")
+        load_typed(spark, f"{folder}/staging", folder)
 
-    return hashlib.sha1("|".join(parts).encode("utf-8")).hexdigest()[:16]
+    return refresh_all(spark, exports, out_root, as_of, analyses, load)
 
 
 def report_refresh_all_job(spark: SparkSession, root: str) -> DataFrame:
     """Refresh every report from ``root`` into a stable folder under the checkpoint root."""
-    from atelier.session import run_folder
-
-    return refresh_all(spark, root, run_folder(spark, "reports", root))
+    return refresh_all(spark, root, run_folder(spark, "reports", root)).select("report_name", "row_count")
 
 
 def _report_refresh_all_sql() -> str:

@@ -186,6 +186,45 @@ def load_valid(spark: SparkSession, root: str) -> Staging:
     return typed_staging(read_staging(spark, root))
 
 
+def _number(name: str):
+    """An id of digits alone as bigint; null for any other text."""
+    return F.when(F.col(name).rlike(r"\A[0-9]+\z"), F.col(name).try_cast("bigint"))
+
+
+def _text_ids(df: DataFrame, table: str) -> list[str]:
+    return [c for c in ID_COLUMNS[table] if isinstance(df.schema[c].dataType, StringType)]
+
+
+def with_number_ids(t: Staging) -> Staging:
+    """Tables whose text ids of digits alone are the numbers they mean; numeric ids stay as they are.
+
+    Order and product ids become bigint, and other text there null, which matches nothing. Buyer
+    ids stay text, since an order counts whoever placed it: ``007`` becomes ``7``, ``guest`` stays.
+    """
+
+    def convert(table: str) -> DataFrame:
+        df = t.table(table)
+        new = {c: _number(c) for c in _text_ids(df, table)}
+        if "customer_id" in new:
+            new["customer_id"] = F.coalesce(new["customer_id"].cast("string"), "customer_id")
+        return df.withColumns(new) if new else df
+
+    return Staging(*[convert(table) for table in TABLES])
+
+
+def with_numbered_buyers(t: Staging) -> Staging:
+    """Tables without the buyers, and their orders, whose id is not a number; ids are bigint then."""
+
+    def keep(table: str) -> DataFrame:
+        df = t.table(table)
+        if "customer_id" not in _text_ids(df, table):
+            return df
+        number = _number("customer_id")
+        return df.where(F.col("customer_id").isNull() | number.isNotNull()).withColumn("customer_id", number)
+
+    return Staging(keep(CUSTOMERS), t.products, keep(PURCHASES), t.lines)
+
+
 # The same typing rules in DuckDB SQL, as the shared head of every reference query:
 # valid_customers, valid_products, valid_purchases and valid_lines hold the typed
 # valid rows of the staging views customers, products, purchases and purchase_lines.
