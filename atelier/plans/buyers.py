@@ -8,10 +8,50 @@ from pyspark.sql import functions as F
 
 from atelier.functions.measures import month_start, ratio
 from atelier.operators.chains import longest_runs, month_index
-from atelier.plans.facts import money, sale_sums, valid_tables, with_line_money
+from atelier.plans.facts import copies, money, sale_sums, valid_tables, with_line_money
 from atelier.sources.staging import VALID_ROWS_SQL
 
 
+def brand_loyalty_share(customers: DataFrame, products: DataFrame, purchases: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per country, the mean share of a buyer's net spend that goes to their most-bought brand.
+
+    Buyers without a positive total are left out. A buyer listed in two countries counts in both.
+    Lines are summed per buyer and product before the brands join, each product row adding them.
+    """
+    per_product = (
+        with_line_money(lines)
+        .join(purchases.where(F.col("customer_id").isNotNull()).select("sale_id", "customer_id"), "sale_id")
+        .groupBy("customer_id", "product_id")
+        .agg(F.sum("net").alias("net"))
+    )
+    per_buyer = (
+        per_product.join(copies(products, ["product_id", "brand"]), "product_id")
+        .groupBy("customer_id", "brand")
+        .agg(money(F.sum(F.col("net") * F.col("copies"))).alias("net"))
+        .groupBy("customer_id")
+        .agg(F.max("net").alias("most"), money(F.sum("net")).alias("total"))
+        .where(F.col("total") > 0)
+    )
+    located = customers.select("customer_id", "country").distinct().join(per_buyer, "customer_id")
+    return located.groupBy("country").agg(
+        F.count(F.lit(1)).alias("customers"), F.avg(ratio(F.col("most"), F.col("total"))).alias("avg_share")
+    )
+
+
+BRAND_LOYALTY_SHARE_SQL = VALID_ROWS_SQL + """,
+spend AS (
+  SELECT s.customer_id, p.brand, SUM(l.net) AS net
+  FROM valid_lines l JOIN valid_purchases s ON l.sale_id = s.sale_id JOIN valid_products p ON l.product_id = p.product_id
+  WHERE s.customer_id IS NOT NULL GROUP BY 1, 2),
+shares AS (
+  SELECT customer_id, CAST(MAX(net) AS DOUBLE) / CAST(SUM(net) AS DOUBLE) AS share
+  FROM spend GROUP BY customer_id HAVING SUM(net) > 0)
+SELECT c.country, CAST(COUNT(*) AS BIGINT) AS customers, AVG(share) AS avg_share
+FROM (SELECT DISTINCT customer_id, country FROM valid_customers) c JOIN shares USING (customer_id)
+GROUP BY c.country
+"""
+
+
 def repeat_purchase_rate_by_country(customers: DataFrame, purchases: DataFrame) -> DataFrame:
     """Share of buying customers with two or more distinct orders, per country as stored."""
     per_customer = purchases.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
@@ -415,3 +455,8 @@ def customer_churn_by_cohort_job(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_channel_switching_job(spark: SparkSession, root: str) -> DataFrame:
     return customer_channel_switching(valid_tables(spark, root).purchases)
+
+
+def brand_loyalty_share_job(spark: SparkSession, root: str) -> DataFrame:
+    t = valid_tables(spark, root)
+    return brand_loyalty_share(t.customers, t.products, t.purchases, t.lines)

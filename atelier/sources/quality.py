@@ -52,26 +52,24 @@ def data_quality_report(raw: Staging) -> DataFrame:
 def orphan_rows_report(raw: Staging) -> DataFrame:
     """Rows whose references do not resolve, one row per named check.
 
-    Anti-joins against the distinct keys of the referenced table; adaptive execution
-    splits a hot key's partition if the key side is too large to broadcast.
+    Rows are counted per key before the anti-join, so a hot product or buyer is one row there.
     """
-    sales = raw.purchases.select("sale_id").distinct()
-    products = raw.products.select("product_id").distinct()
-    customers = raw.customers.select("customer_id").distinct()
-    line_sales = raw.lines.select("sale_id").distinct()
 
-    def count(name: str, df: DataFrame) -> DataFrame:
-        return df.agg(_rows().alias("row_count")).select(F.lit(name).alias("check_name"), "row_count")
+    def unresolved(name: str, df: DataFrame, key: str, known: DataFrame) -> DataFrame:
+        per_key = df.groupBy(key).agg(_rows().alias("n"))
+        return total(name, per_key.join(known.select(key).distinct(), key, "left_anti"))
 
+    def total(name: str, counts: DataFrame) -> DataFrame:
+        rows = F.coalesce(F.sum("n"), F.lit(0)).cast("bigint")
+        return counts.agg(rows.alias("row_count")).select(F.lit(name).alias("check_name"), "row_count")
+
+    buyers = raw.purchases.where(F.col("customer_id").isNotNull())
     checks = [
-        count("lines_unknown_sale", raw.lines.join(sales, "sale_id", "left_anti")),
-        count("lines_unknown_product", raw.lines.join(products, "product_id", "left_anti")),
-        count("purchases_null_customer", raw.purchases.where(F.col("customer_id").isNull())),
-        count(
-            "purchases_unknown_customer",
-            raw.purchases.where(F.col("customer_id").isNotNull()).join(customers, "customer_id", "left_anti"),
-        ),
-        count("purchases_without_lines", raw.purchases.join(line_sales, "sale_id", "left_anti")),
+        unresolved("lines_unknown_sale", raw.lines, "sale_id", raw.purchases),
+        unresolved("lines_unknown_product", raw.lines, "product_id", raw.products),
+        total("purchases_null_customer", raw.purchases.where(F.col("customer_id").isNull()).agg(_rows().alias("n"))),
+        unresolved("purchases_unknown_customer", buyers, "customer_id", raw.customers),
+        unresolved("purchases_without_lines", raw.purchases, "sale_id", raw.lines),
     ]
     return reduce(DataFrame.unionByName, checks)
 
