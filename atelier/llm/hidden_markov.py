@@ -160,10 +160,21 @@ def first_guess(encoded: DataFrame, states: int) -> Model:
     training = encoded.where(~F.col("held_out"))
     draw = F.pmod(F.xxhash64("doc_id", F.lit("states")), F.lit(1 << 40))
     few = training.where(draw < (SEED_TEXTS << 40) // max(training.count(), 1))
-    rows = sorted(few.select("doc_id", F.substring("classes", 1, 2 * 4096).alias("classes")).collect(), key=str)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [np.unique(np.frombuffer(t.as_py(), np.uint16), return_counts=True) for t in batch.column("classes")]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), *(pa.array([f[k].astype(np.int64) for f in found], pa.list_(pa.int64())) for k in (0, 1))],
+                ["doc_id", "class", "n"],
+            )
+
+    # At most CLASSES counts for each text, however long it is.
+    counted = few.select("doc_id", "classes").mapInArrow(run, "doc_id bigint, class array<bigint>, n array<bigint>")
+    rows = sorted(counted.collect(), key=str)
     counts = np.zeros((max(len(rows), 1), CLASSES))
     for row, r in zip(counts, rows):
-        np.add.at(row, np.frombuffer(r["classes"], np.uint16), 1)
+        row[r["class"]] = r["n"]
     overall = counts.sum(axis=0) + 0.1
     overall /= overall.sum()
     # Each further seed is the text that the seeds so far explain worst, among longer texts.
