@@ -14,13 +14,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from atelier.llm.text import read_table
 
 UNDETERMINED = "und"
-# The fit uses at most this many documents of each language, those with the smallest hashed ids.
+# The fit uses about this many documents of each language, drawn by hashed id, or all if there are fewer.
 SAMPLE_PER_LANGUAGE = 400
 LANDMARKS = 256
 RIDGE = 1e-3
@@ -83,18 +83,15 @@ def fit(slots: list[np.ndarray], languages: list[str]) -> Model:
 def training_sample(docs: DataFrame, allowed: Column) -> tuple[list[np.ndarray], list[str]]:
     """N-gram slots and languages of a bounded sample of the labelled documents ``allowed``.
 
-    Ids and languages alone find each language's limit; then the texts below it are read
-    and reduced to slots where they lie. Only the slots reach the driver.
+    Each language's count sets the share of it that is drawn, so no task orders a language. Texts
+    are reduced to slots where they lie. Only the slots reach the driver.
     """
-    order = F.xxhash64("doc_id", F.lit("language"))
+    order = F.pmod(F.xxhash64("doc_id", F.lit("language")), F.lit(1 << 40))
     labelled = docs.where(allowed & F.col("lang").isNotNull() & F.col("text").isNotNull())
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("order"))
-    limits = labelled.select("lang", order.alias("order")).withColumn("place", place).where(
-        F.col("place") <= SAMPLE_PER_LANGUAGE
-    ).groupBy("lang").agg(F.max("order").alias("most")).collect()
-    if not limits:
+    sizes = labelled.groupBy("lang").count().collect()  # a row per language
+    if not sizes:
         return [], []
-    most = F.create_map(*[F.lit(x) for row in limits for x in (row["lang"], row["most"])])
+    below = F.create_map(*[F.lit(x) for row in sizes for x in (row["lang"], (SAMPLE_PER_LANGUAGE << 40) // row["count"])])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -104,7 +101,7 @@ def training_sample(docs: DataFrame, allowed: Column) -> tuple[list[np.ndarray],
                 ["order", "lang", "slots"],
             )
 
-    sample = labelled.select("lang", "text", order.alias("order")).where(F.col("order") <= most[F.col("lang")])
+    sample = labelled.select("lang", "text", order.alias("order")).where(F.col("order") < below[F.col("lang")])
     rows = sample.mapInArrow(run, "order bigint, lang string, slots binary").where("length(slots) > 0").collect()
     rows.sort(key=lambda r: (r["order"], r["lang"], r["slots"]))
     return [np.frombuffer(r["slots"], np.int16).astype(np.int64) for r in rows], [r["lang"] for r in rows]
