@@ -65,6 +65,16 @@ def sampling_key(doc_id: Column, weight: Column) -> Column:
     return -F.log(u) / weight
 
 
+def even_place(key: Column) -> Column:
+    """Place of a key between 0 and 1, rising with it and spread evenly.
+
+    It is the mean of the keys' distributions under each of the three weights. So whatever weights
+    a source's documents have, no stretch of places gets over three times its share of them.
+    """
+    weights = (POOR_WEIGHT, 1.0, GOOD_WEIGHT)
+    return sum((1 - F.exp(-key * w) for w in weights), F.lit(0.0)) / len(weights)
+
+
 def mix_sources(sized: DataFrame, **options) -> DataFrame:
     """Add ``source_size``, ``target`` and ``taken`` to rows of ``doc_id, source, size, key``.
 
@@ -83,8 +93,7 @@ def mix_sources(sized: DataFrame, **options) -> DataFrame:
     )
     same = sized.source.eqNullSafe(targets.source)
     rows = sized.join(targets, same).drop(targets.source)
-    # Keys are roughly exponential, so this rising function of the key fills ranges evenly.
-    rows = rows.withColumn("range", F.floor(F.col("ranges") * (1 - F.exp(-F.col("key")))).cast("bigint"))
+    rows = rows.withColumn("range", F.floor(F.col("ranges") * even_place(F.col("key"))).cast("bigint"))
     sums = rows.groupBy("source", "range").agg(F.sum("size").alias("words"))
     earlier = Window.partitionBy("source").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sums.select(
