@@ -87,6 +87,20 @@ def test_quality_filter_keeps_prose_and_rejects_noise(spark, documents, prose):
     assert quality.judge(documents([]), labels).count() == 0
 
 
+def test_thresholds_use_all_trusted_documents_that_were_not_learned(spark, documents, prose, monkeypatch):
+    monkeypatch.setattr(quality, "TRUSTED_SAMPLE", 40)
+    draw = random.Random(8)
+    # Made up for the test: a rare language of consonants, which a model of the common one finds unlikely.
+    rare = lambda: " ".join("".join(draw.choices("bcdfghjkpqvwxz", k=6)) for _ in range(60))
+    texts = [rare() if i % 20 == 0 else prose(60) for i in range(400)]
+    languages = ["xx", *["en"] * 19]
+    labels = spark.createDataFrame([(i, 1) for i in range(400)], "doc_id bigint, quality int")
+    found = quality.judge(documents(texts, languages=languages), labels).collect()
+    highest = {x: max(r.perplexity for r in found if r.lang == x) for x in ("xx", "en")}
+    limits = {r.lang: r.threshold for r in found}
+    assert highest["en"] < limits["en"] < highest["xx"] < limits["xx"] < 1.2 * highest["xx"]
+
+
 def test_model_probabilities_sum_to_one(documents, prose):
     model = quality.train(documents([prose(200) for _ in range(5)]))
     sums = np.exp2(model.astype(float)).reshape(-1, quality.ALPHABET).sum(axis=1)
