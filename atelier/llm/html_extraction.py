@@ -48,6 +48,10 @@ _DROPPED_WORDS = frozenset(
     "related replies share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
 _HEADER_WORDS = frozenset(("header", "masthead"))
+# What others wrote below an article can be longer than the article.
+_REPLY_WORDS = frozenset("comment comments disqus replies".split())
+# Class names such as has-sidebar or ad-free tell what an element has or lacks, not what it is.
+_TRAIT = re.compile(r"(?<![a-z])(?:has|no|with|without)[-_][a-z]+|[a-z]+[-_]free(?![a-z])")
 
 
 class Block(NamedTuple):
@@ -56,6 +60,15 @@ class Block(NamedTuple):
     link_chars: int
 
 
+class Marked(NamedTuple):
+    """An article, or an element whose class or id speaks against it."""
+
+    article: bool
+    suspect: bool
+    replies: bool
+    scope: int  # the innermost article around it, 0 for the page
+
+
 def _dropped(name: str, attributes: dict[str, str], in_article: bool) -> bool:
     if name in _DROPPED or "hidden" in attributes or attributes.get("aria-hidden") == "true":
         return True
@@ -63,39 +76,73 @@ def _dropped(name: str, attributes: dict[str, str], in_article: bool) -> bool:
         return True
     if "display:none" in attributes.get("style", "").replace(" ", "").lower():
         return True
+    return not in_article and name == "header"
+
+
+def _mark(name: str, attributes: dict[str, str], scope: int, in_entry: bool) -> Marked | None:
+    """What the words of an element's class and id make of it; ``in_entry`` is inside an article element."""
     if name in ("body", "html"):
-        return False
-    words = set(re.split(r"[^a-z]+", f"{attributes.get('class', '')} {attributes.get('id', '')}".lower()))
-    if words & _DROPPED_WORDS:
-        return True
-    return not in_article and (name == "header" or bool(words & _HEADER_WORDS))
+        return None
+    names = f"{attributes.get('class', '')} {attributes.get('id', '')}".lower() if attributes else ""
+    words = set(re.split(r"[^a-z]+", _TRAIT.sub(" ", names)))
+    replies = bool(words & _REPLY_WORDS)
+    suspect = bool(words & _DROPPED_WORDS) or not scope and bool(words & _HEADER_WORDS)
+    if name in _ARTICLE and not (in_entry and suspect):
+        return Marked(not replies, False, replies, scope)
+    return Marked(False, True, replies, scope) if suspect else None
+
+
+def _unwanted(marked: list[Marked], runs: list[tuple[str, list[tuple[str, bool, tuple[int, ...]]]]]) -> set[int]:
+    """Numbers of the suspect elements to drop.
+
+    Inside an article these are the ones with less than half of its plain text; outside, those
+    with less than half of the text that the page has in articles, or none. So an element around
+    the article stays. Replies go first, whatever their length, unless nothing else is there.
+    """
+    gone: set[int] = set()
+    for replies in (True, False):
+        held = [0] * len(marked)
+        for _, pieces in runs:
+            for text, linked, inside in pieces:
+                if linked or not inside or not gone.isdisjoint(inside):
+                    continue
+                size = len(text.strip())
+                in_article = any(marked[m].article for m in inside)
+                held[0] += size * in_article
+                for m in inside:
+                    held[m] += size * (in_article or marked[m].scope > 0)
+        for m, mark in enumerate(marked):
+            if mark.suspect and mark.replies == replies:
+                part, whole = held[m], held[mark.scope]
+                if not part or (part < whole if replies else 2 * part < whole):
+                    gone.add(m)
+    return gone
 
 
 def read_blocks(page: str | None) -> list[Block]:
     """The page's blocks of text outside dropped elements, each with its container's path."""
     if not page:
         return []
-    blocks: list[Block] = []
-    pieces: list[str] = []
-    linked = 0
-    # Open elements: name, whether inside a dropped one, the container's path, inside an article, inside a link.
-    stack: list[tuple[str, bool, str, bool, bool]] = [("", False, "", False, False)]
+    # Text up to the end of each block: the container's path, and pieces with whether they are
+    # linked and the numbers of the marked elements around them.
+    runs: list[tuple[str, list[tuple[str, bool, tuple[int, ...]]]]] = []
+    pieces: list[tuple[str, bool, tuple[int, ...]]] = []
+    marked = [Marked(False, False, False, 0)]  # the page
+    # Open elements: name, whether inside a dropped one, the container's path, the innermost article's
+    # number, inside an article element, inside a link, the marked elements around.
+    stack: list[tuple[str, bool, str, int, bool, bool, tuple[int, ...]]] = [("", False, "", 0, False, False, ())]
 
     def close_block() -> None:
-        nonlocal linked
-        text = _SPACE.sub(" ", entities.unescape("".join(pieces))).strip()
-        if text:
-            blocks.append(Block(stack[-1][2], text, min(linked, len(text))))
-        pieces.clear()
-        linked = 0
+        if pieces:
+            runs.append((stack[-1][2], pieces.copy()))
+            pieces.clear()
 
     at = 0
     while at < len(page):
         tag = _TAG.search(page, at)
         text = page[at : tag.start() if tag else len(page)]
         if text and not stack[-1][1]:
-            pieces.append(text)
-            linked += len(text) * stack[-1][4]
+            pieces.append((text, *stack[-1][5:]))
         if not tag:
             break
         at = tag.end()
@@ -105,7 +152,7 @@ def read_blocks(page: str | None) -> list[Block]:
         if name in _BLOCK:
             close_block()
         elif name == "br" and not stack[-1][1]:
-            pieces.append(" ")
+            pieces.append((" ", False, stack[-1][6]))
         if tag[1]:
             for depth in range(len(stack) - 1, 0, -1):
                 if stack[depth][0] == name:
@@ -118,17 +165,29 @@ def read_blocks(page: str | None) -> list[Block]:
             continue
         if name in _VOID or tag[3].endswith("/") and name not in _BLOCK:
             continue
-        _, dropped, path, in_article, in_link = stack[-1]
+        _, dropped, path, scope, in_entry, in_link, inside = stack[-1]
         attributes = {
             k.lower(): entities.unescape(a or b or c) for k, a, b, c in _ATTRIBUTE.findall(tag[3])
         } if tag[3] else {}
         if name in _CONTAINER:
             kinds = sorted(re.sub(r"[0-9]+", "", attributes.get("class", "").lower()).split())
             path = f"{path}>{'.'.join([name, *kinds])}"
-        stack.append(
-            (name, dropped or _dropped(name, attributes, in_article), path, in_article or name in _ARTICLE, in_link or name == "a")
-        )
+        dropped = dropped or _dropped(name, attributes, scope > 0)
+        if not dropped and (attributes or name in _ARTICLE) and (mark := _mark(name, attributes, scope, in_entry)):
+            inside = (*inside, len(marked))
+            scope = len(marked) if name in _ARTICLE and not mark.suspect else scope
+            marked.append(mark)
+        stack.append((name, dropped, path, scope, in_entry or name == "article", in_link or name == "a", inside))
     close_block()
+
+    gone = _unwanted(marked, runs) if any(m.suspect for m in marked) else set()
+    blocks = []
+    for path, parts in runs:
+        if gone:
+            parts = [p for p in parts if gone.isdisjoint(p[2])]
+        text = _SPACE.sub(" ", entities.unescape("".join([p[0] for p in parts]))).strip()
+        if text:
+            blocks.append(Block(path, text, min(sum([len(p[0]) for p in parts if p[1]]), len(text))))
     return blocks
 
 

@@ -121,3 +121,27 @@ def test_article_without_its_surroundings(spark):
     assert texts[5][0] == "Hi"  # the host's other pages decide, not the longest block
     assert texts[6] == texts[7] == ("", 0)
     assert texts[8][0] == "plain <text"
+
+
+# Made up for the tests.
+BODY = "<h1>Title</h1><p>The first of two long paragraphs.</p><p>The second of two long paragraphs.</p>"
+BODY_LINES = ["Title", "The first of two long paragraphs.", "The second of two long paragraphs."]
+
+
+@pytest.mark.parametrize(
+    "around",
+    [
+        "<main class='has-sidebar'>{}</main>",
+        "<main class='social'>{}</main>",
+        "<div class='layout no-sidebar'><article>{}</article></div>",
+        "<div class='layout no-sidebar'><div class='text'>{}</div></div>",
+        "<div id='widget'><article>{}</article></div><section class='related'><article>Also read</article></section>",
+        "<article class='post ad-free'>{}</article>",
+        "<main><article class='sponsored'>{}</article></main>",
+        "<article><div class='social-text'>{}</div><div class='share'>Tell your friends</div></article>",
+        "<article>{}<p class='ad'>Buy now</p><ol id='comments'><li><article class='comment'>" + "I disagree. " * 40 + "</article></ol></article>",
+        "<article>{}</article><ol id='comments'><li><article class='comment'>" + "I disagree. " * 40 + "</article></ol>",
+    ],
+)
+def test_words_of_a_class_never_drop_the_article(around):
+    assert [b.text for b in html_extraction.read_blocks(page(around.format(BODY)))] == BODY_LINES
