@@ -1,8 +1,8 @@
 """Main text of web pages, found by agreement among the pages of a host.
 
 Pages of one host share templates. Every page scores its containers by the plain text they
-hold and votes for the best one's path, written as tags and classes without numbers. The
-path that most pages of a host vote for then decides where each of them is read.
+hold and votes for the path of the article around the best one, written as tags and classes
+without numbers. The path that most pages of a host vote for then decides where each of them is read.
 """
 
 from __future__ import annotations
@@ -208,11 +208,32 @@ def best_container(blocks: list[Block]) -> tuple[str, float]:
     return min(scores.items(), key=lambda s: (-s[1], s[0]), default=("", 0.0))
 
 
+def article_container(blocks: list[Block]) -> tuple[str, float]:
+    """Path of the whole article around the best container, and the best one's score.
+
+    It is the outermost article or main element around it. Without any, it is the outermost
+    container with plain text of its own or with the best one in a section, since headlines,
+    paragraphs and sections beside a long part belong to the same article.
+    """
+    best, score = best_container(blocks)
+    steps = best.split(">")
+    around = [">".join(steps[:n]) for n in range(1, len(steps) + 1)]
+    kinds = [step.partition(".")[0] for step in steps]
+    for path, kind in zip(around, kinds):
+        if kind in _ARTICLE:
+            return path, score
+    own = {b.path for b in blocks if len(b.text) > b.link_chars}
+    for path, part in zip(around, kinds[1:]):
+        if path in own or part == "section":
+            return path, score
+    return best, score
+
+
 def main_text(blocks: list[Block], path: str | None) -> str:
-    """The blocks in containers of ``path``, one a line; without any, those of the page's own best."""
+    """The blocks in containers of ``path``, one a line; without any, those of the page's own article."""
     inside = [b.text for b in blocks if path is not None and (b.path == path or b.path.startswith(f"{path}>"))]
     if not inside and blocks:
-        own, _ = best_container(blocks)
+        own, _ = article_container(blocks)
         inside = [b.text for b in blocks if b.path == own or b.path.startswith(f"{own}>")]
     return "\n".join(inside)
 
@@ -226,7 +247,7 @@ def host_paths(pages: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            best = [best_container(read_blocks(page.as_py())) for page in batch.column("html")]
+            best = [article_container(read_blocks(page.as_py())) for page in batch.column("html")]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("site"), pa.array([p for p, _ in best], pa.string()), pa.array([s for _, s in best], pa.float64())],
                 ["site", "path", "score"],

@@ -145,3 +145,24 @@ BODY_LINES = ["Title", "The first of two long paragraphs.", "The second of two l
 )
 def test_words_of_a_class_never_drop_the_article(around):
     assert [b.text for b in html_extraction.read_blocks(page(around.format(BODY)))] == BODY_LINES
+
+
+LONG = "A long part of the same article. " * 20
+
+
+@pytest.mark.parametrize(
+    "article",
+    [
+        "<article><h1>Title</h1><p>Lead</p><div class='content'><p>{}</p></div><p>End</p></article>",
+        "<main><h1>Title</h1><article><p>Lead</p><div><p>{}</p></div></article><p>End</p></main>",
+        "<div class='post'><h1>Title</h1><p>Lead</p><div class='content'><p>{}</p></div><p>End</p></div>",
+        "<div class='post'><section class='a'>Title</section><section class='b'>Lead</section>"
+        "<section class='c'>{}</section><section class='d'>End</section></div>",
+        "<div class='post'><h1>Title</h1><p>Lead</p><table><tr><td>{}</td></tr></table><p>End</p></div>",
+    ],
+)
+def test_a_long_part_does_not_replace_its_article(spark, article):
+    other = "<div class='partners'><p>Other things to read</p></div>"
+    rows = [(i, "http://example.org/", page(article.format(LONG) + other)) for i in range(2)]
+    found = html_extraction.extract_pages(spark.createDataFrame(rows, "page_id bigint, url string, html string"))
+    assert {r.text for r in found.collect()} == {f"Title\nLead\n{LONG.strip()}\nEnd"}
