@@ -18,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from atelier.llm.components import connected_components
@@ -222,9 +222,17 @@ def _links(leaves: DataFrame, max_bits: int) -> DataFrame:
 
 
 def keep_first_of_each_group(docs: DataFrame, **options: int) -> DataFrame:
-    """The documents without those that have a near duplicate with a smaller id."""
+    """The documents without those that have a near duplicate with a smaller id.
+
+    Of rows with the same doc_id one is left, that whose text sorts first. Rows without an id all stay.
+    """
     found = near_duplicates(docs, **options)
-    return docs.join(found.where("component_id < doc_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    rest = docs.where("doc_id is not null").join(
+        found.where("component_id < doc_id").select("doc_id"), "doc_id", "left_anti"
+    )
+    order = Window.partitionBy("doc_id").orderBy(F.col("text").asc_nulls_last())
+    first = rest.withColumn("__row", F.row_number().over(order)).where("__row = 1")
+    return first.select(docs.columns).union(docs.where("doc_id is null"))
 
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:

@@ -6,6 +6,7 @@ import re
 
 import numpy as np
 import xxhash
+from pyspark.sql import functions as F
 
 from atelier.llm import components, simhash, substring_dedup
 
@@ -104,3 +105,12 @@ def test_repeated_passages_match_brute_force(documents, prose, odd_texts):
     assert cut.columns == documents(texts).columns
     assert {r.doc_id for r in cut.collect()} == {i for i, k in enumerate(expected) if k or not words(texts[i])}
     assert substring_dedup.cut_passages(documents([])).count() == 0
+
+
+def test_one_row_is_left_of_a_repeated_document(documents, prose):
+    docs = documents([prose(60) for _ in range(6)])
+    nameless = docs.limit(2).withColumn("doc_id", F.lit(None).cast("bigint"))
+    kept = simhash.keep_first_of_each_group(docs.union(docs.where("doc_id < 3")).union(docs).union(nameless))
+    assert kept.columns == docs.columns
+    assert sorted(r.doc_id for r in kept.where("doc_id is not null").collect()) == list(range(6))
+    assert kept.where("doc_id is null").count() == 2
