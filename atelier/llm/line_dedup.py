@@ -20,10 +20,10 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from atelier.llm.text import lower_ascii, read_table
+from atelier.llm.text import read_table
 from atelier.session import materialize
 
-SPACES = " \t\n\x0b\x0c\r"
+SPACES = b" \t\n\x0b\x0c\r"
 LEAST_DOCUMENTS = 10
 LEAST_CHARS = 1
 # Hashes in the arrays of one shard, and tasks that look lines up in each shard.
@@ -32,11 +32,26 @@ SHARD_TASKS = 32
 _SLOTS_PER_LINE = 2
 
 
-def line_hashes(text: str | None, least_chars: int = LEAST_CHARS) -> list[int | None]:
-    """The hash of each line's key, as a signed 64-bit number; None for keys below ``least_chars``."""
-    keys = (lower_ascii(line.strip(SPACES)) for line in (text or "").split("\n"))
-    raw = [xxhash.xxh3_64_intdigest(k.encode("utf-8", "surrogatepass")) if len(k) >= least_chars else None for k in keys]
-    return [h - (1 << 64) if h is not None and h >> 63 else h for h in raw]
+def line_hashes(lines: list[bytes], least_chars: int = LEAST_CHARS) -> list[int | None]:
+    """The hash of each line's key, as a signed 64-bit number; None for keys below ``least_chars``.
+
+    Lines are UTF-8, in which lower-casing and stripping bytes touches ASCII characters only.
+    """
+    found = []
+    for key in (line.strip(SPACES).lower() for line in lines):
+        # A code point has at most four bytes, so most keys need no decoding to be long enough.
+        if len(key) < 4 * least_chars and len(key.decode("utf-8", "replace")) < least_chars:
+            found.append(None)
+        else:
+            digest = xxhash.xxh3_64_intdigest(key)
+            found.append(digest - (1 << 64) if digest >> 63 else digest)
+    return found
+
+
+def _texts(batch: pa.RecordBatch) -> Iterator[list[bytes]]:
+    """The lines of each text of a batch as UTF-8; one empty line for null."""
+    for text in batch.column("text").cast(pa.binary()):
+        yield (text.as_py() or b"").split(b"\n")
 
 
 class LineIndex:
@@ -109,7 +124,7 @@ def _document_lines(docs: DataFrame, least_chars: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lines = [list({h for h in line_hashes(t.as_py(), least_chars) if h is not None}) for t in batch.column("text")]
+            lines = [list({h for h in line_hashes(t, least_chars) if h is not None}) for t in _texts(batch)]
             sizes = np.fromiter(map(len, lines), np.int64, len(lines))
             keys = np.repeat(batch.column("key").to_numpy(), sizes)
             flat = np.fromiter((h for row in lines for h in row), np.int64, sizes.sum())
@@ -183,11 +198,10 @@ def drop_common_lines(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, sizes, dropped = [], [], []
-            for text, many in zip(batch.column("text"), batch.column("common")):
-                text, many = text.as_py() or "", set(many.as_py() or ())
-                lines = text.split("\n")
-                kept = [x for x, h in zip(lines, line_hashes(text, least_chars)) if h not in many] if many else lines
-                texts.append("\n".join(kept))
+            for lines, many in zip(_texts(batch), batch.column("common")):
+                many = set(many.as_py() or ())
+                kept = [x for x, h in zip(lines, line_hashes(lines, least_chars)) if h not in many] if many else lines
+                texts.append(b"\n".join(kept))
                 sizes.append(len(lines))
                 dropped.append(len(lines) - len(kept))
             columns = [batch.column("doc_id"), pa.array(texts, pa.string()), pa.array(sizes), pa.array(dropped)]
