@@ -40,7 +40,7 @@ _BLOCK = frozenset(
 _CONTAINER = frozenset("article body div main section table td".split())
 _ARTICLE = frozenset(("article", "main"))
 # What is never part of an article: by element, by role, and by a word of its class or id.
-_DROPPED = frozenset("aside button dialog footer form head menu nav select svg object canvas audio video".split())
+_DROPPED = frozenset("aside button dialog footer head menu nav select svg object canvas audio video".split())
 _DROPPED_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog navigation search".split())
 _DROPPED_WORDS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies "
@@ -50,8 +50,22 @@ _DROPPED_WORDS = frozenset(
 _HEADER_WORDS = frozenset(("header", "masthead"))
 # What others wrote below an article can be longer than the article.
 _REPLY_WORDS = frozenset("comment comments disqus replies".split())
-# Class names such as has-sidebar or ad-free tell what an element has or lacks, not what it is.
-_TRAIT = re.compile(r"(?<![a-z])(?:has|no|with|without)[-_][a-z]+|[a-z]+[-_]free(?![a-z])")
+# Class names such as has-sidebar or ad-free tell what an element has or lacks, not what it is,
+# and those such as share-price what its text is about.
+_TRAIT = re.compile(
+    r"(?<![a-z])(?:has|no|with|without)[-_][a-z]+|[a-z]+[-_]free(?![a-z])"
+    r"|(?<![a-z])(?:share[-_](?:price|holder|capital|value)|ad[-_]hoc|menu[-_]plan|notice[-_]period|social[-_](?:security|policy|work))s?(?![a-z])"
+)
+# Elements that end when the next of their kind opens, up to the element around them all.
+_ENDS = {
+    "li": ({"li"}, {"ul", "ol"}),
+    "td": ({"td", "th"}, {"tr", "table"}),
+    "th": ({"td", "th"}, {"tr", "table"}),
+    "tr": ({"tr"}, {"table"}),
+    "dt": ({"dt", "dd"}, {"dl"}),
+    "dd": ({"dt", "dd"}, {"dl"}),
+    "p": ({"p"}, _BLOCK - {"p"}),
+}
 
 
 class Block(NamedTuple):
@@ -67,16 +81,16 @@ class Marked(NamedTuple):
     suspect: bool
     replies: bool
     scope: int  # the innermost article around it, 0 for the page
+    form: bool = False
+    heads: str | None = None  # the path of the container that a header outside articles stands in
 
 
-def _dropped(name: str, attributes: dict[str, str], in_article: bool) -> bool:
+def _dropped(name: str, attributes: dict[str, str]) -> bool:
     if name in _DROPPED or "hidden" in attributes or attributes.get("aria-hidden") == "true":
         return True
     if attributes.get("role", "").lower() in _DROPPED_ROLES:
         return True
-    if "display:none" in attributes.get("style", "").replace(" ", "").lower():
-        return True
-    return not in_article and name == "header"
+    return "display:none" in attributes.get("style", "").replace(" ", "").lower()
 
 
 def _mark(name: str, attributes: dict[str, str], scope: int, in_entry: bool) -> Marked | None:
@@ -89,6 +103,8 @@ def _mark(name: str, attributes: dict[str, str], scope: int, in_entry: bool) ->
     suspect = bool(words & _DROPPED_WORDS) or not scope and bool(words & _HEADER_WORDS)
     if name in _ARTICLE and not (in_entry and suspect):
         return Marked(not replies, False, replies, scope)
+    if name == "form" and not suspect:
+        return Marked(False, False, False, scope, form=True)
     return Marked(False, True, replies, scope) if suspect else None
 
 
@@ -98,6 +114,10 @@ def _unwanted(marked: list[Marked], runs: list[tuple[str, list[tuple[str, bool,
     Inside an article these are the ones with less than half of its plain text; outside, those
     with less than half of the text that the page has in articles, or none. So an element around
     the article stays. Replies go first, whatever their length, unless nothing else is there.
+
+    Some frameworks wrap the whole page in a form, so a form goes only if it has less than half of
+    the plain text left around it. A header outside articles is the site's, unless the container
+    it stands in, other than the page's body, has plain text of its own.
     """
     gone: set[int] = set()
     for replies in (True, False):
@@ -116,6 +136,22 @@ def _unwanted(marked: list[Marked], runs: list[tuple[str, list[tuple[str, bool,
                 part, whole = held[m], held[mark.scope]
                 if not part or (part < whole if replies else 2 * part < whole):
                     gone.add(m)
+
+    headers = {m for m, mark in enumerate(marked) if mark.heads is not None}
+    held, own = [0] * len(marked), set()
+    for path, pieces in runs:
+        for text, linked, inside in pieces:
+            if linked or not text.strip() or not gone.isdisjoint(inside):
+                continue
+            if headers.isdisjoint(inside):
+                own.add(path)
+            for m in {0, *inside}:
+                held[m] += len(text.strip())
+    for m, mark in enumerate(marked):
+        if mark.form and 2 * held[m] < held[mark.scope]:
+            gone.add(m)
+        if mark.heads is not None and (mark.heads.rpartition(">")[2].partition(".")[0] in ("", "body") or mark.heads not in own):
+            gone.add(m)
     return gone
 
 
@@ -165,6 +201,13 @@ def read_blocks(page: str | None) -> list[Block]:
             continue
         if name in _VOID or tag[3].endswith("/") and name not in _BLOCK:
             continue
+        ends, around = _ENDS.get(name, ((), ()))
+        for depth in range(len(stack) - 1, 0, -1) if ends else ():
+            if stack[depth][0] in ends:
+                del stack[depth:]
+                break
+            if stack[depth][0] in around:
+                break
         _, dropped, path, scope, in_entry, in_link, inside = stack[-1]
         attributes = {
             k.lower(): entities.unescape(a or b or c) for k, a, b, c in _ATTRIBUTE.findall(tag[3])
@@ -172,15 +215,18 @@ def read_blocks(page: str | None) -> list[Block]:
         if name in _CONTAINER:
             kinds = sorted(re.sub(r"[0-9]+", "", attributes.get("class", "").lower()).split())
             path = f"{path}>{'.'.join([name, *kinds])}"
-        dropped = dropped or _dropped(name, attributes, scope > 0)
-        if not dropped and (attributes or name in _ARTICLE) and (mark := _mark(name, attributes, scope, in_entry)):
+        dropped = dropped or _dropped(name, attributes)
+        mark = None if dropped else _mark(name, attributes, scope, in_entry)
+        if not dropped and name == "header" and not scope and not (mark and mark.suspect):
+            mark = Marked(False, False, False, 0, heads=path)
+        if mark:
             inside = (*inside, len(marked))
             scope = len(marked) if name in _ARTICLE and not mark.suspect else scope
             marked.append(mark)
         stack.append((name, dropped, path, scope, in_entry or name == "article", in_link or name == "a", inside))
     close_block()
 
-    gone = _unwanted(marked, runs) if any(m.suspect for m in marked) else set()
+    gone = _unwanted(marked, runs) if any(m.suspect or m.form or m.heads is not None for m in marked) else set()
     blocks = []
     for path, parts in runs:
         if gone:
