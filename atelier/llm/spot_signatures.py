@@ -24,11 +24,10 @@ CHAIN = 3
 # Where no common word stands among this many words, every further content word is an anchor, so
 # lists and tables have signatures of their own.
 GAP = 8
-# A text of fewer words than this also counts its single content words.
-FEW_WORDS = 40
+# Among its first so many words, a text's single content words count too. They tell short texts apart.
+FIRST_WORDS = 40
 # Set sizes in one length class differ by less than this factor.
 LENGTH_STEP = 1.25
-LEAST_LIKENESS = 0.05
 # Neighbouring documents are found in ranges of ids of about this many rows, and at most this many ranges.
 RANGE_ROWS, MOST_RANGES = 10_000, 4096
 
@@ -38,7 +37,7 @@ def with_signatures(docs: DataFrame, text: str, name: str) -> DataFrame:
 
     A signature is an anchor with the next three content words, less at the end of the text.
     Anchors are the common words, and the content words more than GAP words after the last common
-    one or before the first. A short text's single content words are signatures too. Letters and
+    one or before the first. The single content words of its beginning are signatures too. Letters and
     digits make words; case does not count. A text without words has no signatures.
     """
     words, content, spots = (f"__{name}_{c}" for c in ("words", "content", "spots"))
@@ -64,9 +63,8 @@ def with_signatures(docs: DataFrame, text: str, name: str) -> DataFrame:
     # Ahead of common word j, counted from 0, at place p stand p - j content words.
     at_common = F.transform(F.slice(spots, 2, F.size(spots)), lambda p, j: chain(p, p - j))
     chains = F.concat(at_common, F.flatten(F.transform(spots, in_gap)))
-    single = F.transform(content, lambda w: F.hash(w))
-    signatures = F.when(F.size(words) < FEW_WORDS, F.concat(chains, single)).otherwise(chains)
-    return split.withColumn(name, F.array_sort(F.array_distinct(signatures))).drop(words, content, spots)
+    single = F.transform(F.filter(F.slice(words, 1, FIRST_WORDS), lambda w: ~common(w)), lambda w: F.hash(w))
+    return split.withColumn(name, F.array_sort(F.array_distinct(F.concat(chains, single)))).drop(words, content, spots)
 
 
 def length_class(signatures: Column) -> Column:
@@ -74,7 +72,7 @@ def length_class(signatures: Column) -> Column:
     return F.floor(F.log(F.greatest(F.size(signatures), F.lit(1)).cast("double")) / F.log(F.lit(LENGTH_STEP))).cast("int")
 
 
-def likeness(a: Column, b: Column, least: float = LEAST_LIKENESS) -> Column:
+def likeness(a: Column, b: Column, least: float = 0.0) -> Column:
     """Jaccard likeness of two signature sets, 0 where it cannot or does not reach ``least``.
 
     The smaller size over the larger bounds the likeness, so sets of distant length classes
