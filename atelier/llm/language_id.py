@@ -32,7 +32,10 @@ _BATCH = 256
 
 def ngram_slots(text: str | None) -> np.ndarray:
     """Hashed slots of the n-grams that occur in a whole text; none if it has no letters."""
-    letters = _NOT_LETTERS.sub(" ", text).strip().lower() if text else ""
+    letters = _NOT_LETTERS.sub(" ", text).strip() if text else ""
+    if not letters.replace(" ", "").isalpha():  # fractions and Roman or circled numerals pass the pattern
+        letters = " ".join("".join(c if c.isalpha() else " " for c in letters).split())
+    letters = letters.lower()
     if not letters:
         return np.zeros(0, np.int64)
     codes = np.frombuffer(f" {letters} ".encode("utf-32-le", "surrogatepass"), np.uint32)

@@ -6,6 +6,7 @@ import hashlib
 import itertools
 import math
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -40,12 +41,12 @@ def test_language_of_held_out_texts(documents):
     kinds = {"aa": "abcde", "bb": "cdefg", "cc": "ßüöäz"}
     write = lambda letters: " ".join("".join(draw.choices(letters, k=5)) for _ in range(30))
     names = list(kinds)
-    texts = [write(kinds[names[i % 3]]) for i in range(150)] + [None, "", "123 !!"]
+    texts = [write(kinds[names[i % 3]]) for i in range(150)] + [None, "", "123 !!", "½ ² Ⅷ ①"]
     docs = documents(texts, languages=names)
     slots, languages = language_id.training_sample(docs, F.col("doc_id") < 90)
     found = {r.doc_id: r for r in language_id.predict(docs, language_id.fit(slots, languages)).collect()}
     assert all(found[i].lang_pred == names[i % 3] and 0 <= found[i].score <= 1 for i in range(90, 150))
-    assert all((found[i].lang_pred, found[i].score) == ("und", 0.0) for i in range(150, 153))
+    assert all((found[i].lang_pred, found[i].score) == ("und", 0.0) for i in range(150, 154))
 
 
 def test_forward_recursion_sums_over_all_state_paths():
@@ -166,3 +167,63 @@ def test_a_long_part_does_not_replace_its_article(spark, article):
     rows = [(i, "http://example.org/", page(article.format(LONG) + other)) for i in range(2)]
     found = html_extraction.extract_pages(spark.createDataFrame(rows, "page_id bigint, url string, html string"))
     assert {r.text for r in found.collect()} == {f"Title\nLead\n{LONG.strip()}\nEnd"}
+
+
+@pytest.mark.parametrize(
+    "around",
+    [
+        "<form id='aspnet'><header>Shop name</header><div class='text'>{}<form>Search here</form></div></form>",
+        "<form><article>{}</article></form>",
+        "<div class='post'>{}</div><form><label>Your name</label><p>Send</p></form>",
+        "<div id='page'><header><h1>Site</h1></header><div class='post'>{}</div></div>",
+        "<header><p>Site</p></header>{}",
+    ],
+)
+def test_forms_and_site_headers(around):
+    assert [b.text for b in html_extraction.read_blocks(page(around.format(BODY)))] == BODY_LINES
+
+
+def test_headers_and_subjects_of_a_post_stay():
+    post = "<div class='post'><header><h1>Title</h1></header><div class='share-price'>Up by 3</div><p>Text</p><div class='share'>Tell all</div></div>"
+    assert [b.text for b in html_extraction.read_blocks(page(post))] == ["Title", "Up by 3", "Text"]
+
+
+def test_cells_and_items_without_end_tags_do_not_nest():
+    rows = "".join(f"<tr><td>a{i}<td>b{i}" for i in range(5000))
+    start = time.perf_counter()
+    blocks = html_extraction.read_blocks(page(f"<table>{rows}</table><ul><li>x<li>y<ul><li>z</ul><li>w</ul><p>u<p>v"))
+    assert time.perf_counter() - start < 1
+    assert [b.text for b in blocks] == [f"{c}{i}" for i in range(5000) for c in "ab"] + list("xyzwuv")
+    assert len({b.path for b in blocks}) == 2
+
+
+def test_search_is_exact_for_very_large_components(spark):
+    draw = np.random.default_rng(5)
+    rows = [(i, (v * 10.0**size).tolist()) for i, (v, size) in enumerate(zip(draw.normal(size=(90, 20)), [0, 4, 12] * 30))]
+    table = spark.createDataFrame([*rows, (500, [5000.0] * 20), (510, [float("inf")] * 20)], "vec_id bigint, embedding array<double>")
+    whole = {i: [math.floor(x * 256) for x in v] for i, v in [*rows, (500, [5000.0] * 20)]}
+    found = vector_search.top_k(table, table.where("vec_id % 10 = 0")).collect()
+    expected = []
+    for q in [i for i in whole if i % 10 == 0]:
+        scores = sorted((-sum(a * b for a, b in zip(whole[q], whole[i])), i) for i in whole if i != q)
+        expected += [(q, rank, i, max(-(2**63), min(-s, 2**63 - 1))) for rank, (s, i) in enumerate(scores[:5], 1)]
+    fits = lambda rows: sorted(r for r in rows if abs(r[3]) < 2**63 - 1)
+    assert fits(map(tuple, found)) == fits(expected) and len(found) == len(expected)
+
+
+def test_likeness_is_the_sets_jaccard(spark, documents, prose):
+    same = prose(60)
+    unlike = [" ".join(["shared", *(f"{letter}{i}" for i in range(80))]) for letter in "vw"]
+    docs = documents([same, same + " " + prose(60), prose(35) + " more", prose(39), prose(42), "", None, "x", *unlike])
+    signed = spot_signatures.with_signatures(docs, "text", "s").select("doc_id", "s")
+    pairs = signed.alias("a").join(signed.alias("b"), F.col("a.doc_id") <= F.col("b.doc_id"))
+    found = pairs.select("a.s", F.col("b.s").alias("t"), spot_signatures.likeness(F.col("a.s"), F.col("b.s")).alias("x")).collect()
+    jaccard = [len({*r.s} & {*r.t}) / len({*r.s} | {*r.t}) if r.s or r.t else 1.0 for r in found]
+    assert np.allclose([r.x for r in found], jaccard) and any(0 < x < 0.05 for x in jaccard)
+
+
+def test_a_word_more_changes_few_signatures(documents, prose):
+    words = prose(60).split()
+    rows = spot_signatures.with_signatures(documents([" ".join(words[:n]) for n in range(30, 60)]), "text", "s").orderBy("doc_id").collect()
+    for a, b in itertools.pairwise(rows):
+        assert len({*a.s} ^ {*b.s}) <= 8
