@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from atelier.session import materialize
+from atelier.session import checkpoint_root, materialize
 
 MOST_ROUNDS = 60
 
@@ -22,6 +22,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     join to its one row per node, so a node with very many links never gathers in one
     task. Every round is written to the shared checkpoint folder, so the plan stays short.
     """
+    checkpoint_root(links.sparkSession)  # without a folder, every round would repeat all rounds before it
     edges = links.select(
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
     ).where("a != b").distinct()

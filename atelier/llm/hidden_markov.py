@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from atelier.llm.text import lower_ascii, read_table, text_groups, words_of
-from atelier.session import materialize
+from atelier.session import checkpoint_root, materialize
 
 STATES = 8
 ROUNDS = 3
@@ -294,6 +294,7 @@ def score_texts(docs: DataFrame, states: int = STATES, rounds: int = ROUNDS) ->
     ``score`` is the model's log10 probability; ``base_score`` that of a smoothed word
     frequency model over the same tokens. Without training texts the tables are uniform.
     """
+    checkpoint_root(docs.sparkSession)  # without a folder, every round of training would encode all texts again
     encoded = materialize(encode(docs), "hidden_markov")
     model = first_guess(encoded, states)
     for _ in range(rounds):

@@ -18,11 +18,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from atelier.llm.text import read_table
+from atelier.session import materialize
 
 UNDETERMINED = "und"
 # The fit uses about this many documents of each language, drawn by hashed id, or all if there are fewer.
 SAMPLE_PER_LANGUAGE = 400
 LANDMARKS = 256
+SUM_TASKS = 8
 RIDGE = 1e-3
 _SLOTS = 1 << 13
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
@@ -62,52 +64,82 @@ class Model(NamedTuple):
     offset: np.ndarray
 
 
-def fit(slots: list[np.ndarray], languages: list[str]) -> Model:
-    """Fit the regressions to labelled texts.
-
-    The landmark step is linear in a text's row, so landmarks and regression weights
-    multiply into one matrix, and scoring needs a single product.
-    """
-    names = sorted(set(languages))
-    rows = presence(slots)
-    landmarks = rows[np.unique(np.linspace(0, len(rows) - 1, min(LANDMARKS, len(rows))).astype(int))]
-    values, vectors = np.linalg.eigh((landmarks @ landmarks.T).astype(np.float64))
-    sound = values > 1e-6 * values.max()
-    root = vectors[:, sound] / np.sqrt(values[sound])
-    features = (rows @ landmarks.T).astype(np.float64) @ root
-    targets = np.where(np.array(languages)[:, None] == np.array(names), 1.0, -1.0)
-    mean, offset = features.mean(axis=0), targets.mean(axis=0)
-    centred = features - mean
-    ridge = RIDGE * len(rows) * np.eye(features.shape[1])
-    beta = np.linalg.solve(centred.T @ centred + ridge, centred.T @ (targets - offset))
-    return Model(names, (landmarks.T @ (root @ beta)).astype(np.float32), offset - mean @ beta)
-
-
-def training_sample(docs: DataFrame, allowed: Column) -> tuple[list[np.ndarray], list[str]]:
-    """N-gram slots and languages of a bounded sample of the labelled documents ``allowed``.
+def training_sample(docs: DataFrame, allowed: Column) -> DataFrame:
+    """``order``, ``lang`` and n-gram ``slots`` of a bounded sample of the labelled documents ``allowed``.
 
     Each language's count sets the share of it that is drawn, so no task orders a language. Texts
-    are reduced to slots where they lie. Only the slots reach the driver.
+    are reduced to slots where they lie; those without letters are left out.
     """
     order = F.pmod(F.xxhash64("doc_id", F.lit("language")), F.lit(1 << 40))
     labelled = docs.where(allowed & F.col("lang").isNotNull() & F.col("text").isNotNull())
-    sizes = labelled.groupBy("lang").count().collect()  # a row per language
-    if not sizes:
-        return [], []
-    below = F.create_map(*[F.lit(x) for row in sizes for x in (row["lang"], (SAMPLE_PER_LANGUAGE << 40) // row["count"])])
+    sizes = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("size"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             slots = [ngram_slots(t.as_py()).astype(np.int16) for t in batch.column("text")]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("order"), batch.column("lang"), pa.array([s.tobytes() for s in slots])],
+                [batch.column("order"), batch.column("lang"), pa.array([s.tobytes() for s in slots], pa.binary())],
                 ["order", "lang", "slots"],
             )
 
-    sample = labelled.select("lang", "text", order.alias("order")).where(F.col("order") < below[F.col("lang")])
-    rows = sample.mapInArrow(run, "order bigint, lang string, slots binary").where("length(slots) > 0").collect()
-    rows.sort(key=lambda r: (r["order"], r["lang"], r["slots"]))
-    return [np.frombuffer(r["slots"], np.int16).astype(np.int64) for r in rows], [r["lang"] for r in rows]
+    drawn = F.col("order") < F.floor(F.lit(SAMPLE_PER_LANGUAGE << 40) / F.col("size"))
+    sample = labelled.select("lang", "text", order.alias("order")).join(sizes, "lang").where(drawn)
+    return sample.select("order", "lang", "text").mapInArrow(run, "order bigint, lang string, slots binary").where("length(slots) > 0")
+
+
+def _rows(slots: pa.Array) -> np.ndarray:
+    return presence([np.frombuffer(s, np.int16).astype(np.int64) for s in slots.to_pylist()])
+
+
+def fit(sample: DataFrame) -> Model | None:
+    """Fit a regression per language to the texts of ``training_sample``; None if there are none.
+
+    The regressions need the texts only in sums: products of features, and features by language.
+    Tasks add these up, so the driver holds the landmarks and a row per language, not the sample.
+    The landmark step is linear in a text's row, so landmarks and regression weights multiply
+    into one matrix, and scoring needs a single product.
+    """
+    sample = materialize(sample, "language_id")
+    first = sample.orderBy("order", "lang", "slots").limit(LANDMARKS).toArrow()
+    if not first.num_rows:
+        return None
+    marks = first.column("slots").combine_chunks()
+    landmarks = _rows(marks)
+    values, vectors = np.linalg.eigh((landmarks @ landmarks.T).astype(np.float64))
+    sound = values > 1e-6 * values.max()
+    root = vectors[:, sound] / np.sqrt(values[sound])
+    size = root.shape[1]
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = _rows(marks)
+        products, by_language = np.zeros((size, size)), {}
+        for batch in batches:
+            for start in range(0, batch.num_rows, _BATCH):
+                part = batch.slice(start, _BATCH)
+                features = (_rows(part.column("slots")) @ known.T).astype(np.float64) @ root
+                products += features.T @ features
+                for name, row in zip(part.column("lang").to_pylist(), features):
+                    by_language.setdefault(name, np.zeros(size + 1))[:] += (*row, 1.0)
+        names = [None, *by_language]
+        sums = [products.tobytes(), *(v.tobytes() for v in by_language.values())]
+        yield pa.RecordBatch.from_arrays([pa.array(names, pa.string()), pa.array(sums, pa.binary())], ["lang", "sums"])
+
+    products, by_language = np.zeros((size, size)), {}
+    for row in sample.repartition(SUM_TASKS, "order").mapInArrow(add_up, "lang string, sums binary").toLocalIterator():
+        found = np.frombuffer(row["sums"])
+        if row["lang"] is None:
+            products += found.reshape(size, size)
+        else:
+            by_language[row["lang"]] = by_language.get(row["lang"], 0) + found
+    names = sorted(by_language)
+    own = np.array([by_language[n] for n in names])
+    total = own.sum(axis=0)
+    count, mean = total[-1], total[:-1] / total[-1]
+    offset = 2 * own[:, -1] / count - 1  # targets are 1 for the language and -1 for others
+    centred = products - count * np.outer(mean, mean)
+    answers = (2 * own[:, :-1] - total[:-1]).T - count * np.outer(mean, offset)
+    beta = np.linalg.solve(centred + RIDGE * count * np.eye(size), answers)
+    return Model(names, (landmarks.T @ (root @ beta)).astype(np.float32), offset - mean @ beta)
 
 
 def predict(docs: DataFrame, model: Model | None) -> DataFrame:
@@ -141,6 +173,5 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     """Predicted language of every document, learned without the quarter held out."""
     docs = read_table(spark, root, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
-    slots, languages = training_sample(docs, ~held_out)
-    found = predict(docs, fit(slots, languages) if slots else None)
+    found = predict(docs, fit(training_sample(docs, ~held_out)))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")

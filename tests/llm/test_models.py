@@ -43,12 +43,34 @@ def test_language_of_held_out_texts(documents):
     names = list(kinds)
     texts = [write(kinds[names[i % 3]]) for i in range(150)] + [None, "", "123 !!", "½ ² Ⅷ ①"]
     docs = documents(texts, languages=names)
-    slots, languages = language_id.training_sample(docs, F.col("doc_id") < 90)
-    found = {r.doc_id: r for r in language_id.predict(docs, language_id.fit(slots, languages)).collect()}
+    model = language_id.fit(language_id.training_sample(docs, F.col("doc_id") < 90))
+    found = {r.doc_id: r for r in language_id.predict(docs, model).collect()}
     assert all(found[i].lang_pred == names[i % 3] and 0 <= found[i].score <= 1 for i in range(90, 150))
     assert all((found[i].lang_pred, found[i].score) == ("und", 0.0) for i in range(150, 154))
 
 
+def test_language_weights_equal_ridge_regression_on_the_kernel(documents, prose, monkeypatch):
+    monkeypatch.setattr(language_id, "LANDMARKS", 12)
+    texts = [prose(n) if n % 3 else prose(n).replace("o", "ö") for n in range(5, 65)]
+    docs = documents(texts, languages=("aa", "bb", "cc"))
+    sample = language_id.training_sample(docs, F.lit(True))
+    model = language_id.fit(sample)
+    rows = sample.orderBy("order", "lang", "slots").collect()
+    sets = [set(np.frombuffer(r.slots, np.int16).tolist()) for r in rows]
+    kernel = np.array([[len(a & b) / math.sqrt(len(a) * len(b)) for b in sets[:12]] for a in sets])
+    values, vectors = np.linalg.eigh(kernel[:12])
+    features = kernel @ vectors / np.sqrt(values)
+    design = np.vstack([features - features.mean(axis=0), np.sqrt(language_id.RIDGE * len(rows)) * np.eye(12)])
+    for k, name in enumerate(("aa", "bb", "cc")):
+        target = np.array([1.0 if r.lang == name else -1.0 for r in rows])
+        beta = np.linalg.lstsq(design, np.concatenate([target - target.mean(), np.zeros(12)]), rcond=None)[0]
+        expected = (features - features.mean(axis=0)) @ beta + target.mean()
+        found = language_id.presence([np.array(sorted(s)) for s in sets]) @ model.weights[:, k] + model.offset[k]
+        assert np.allclose(found, expected, atol=1e-3)
+    assert language_id.fit(sample.limit(0)) is None
+    assert language_id.predict(docs.limit(0), None).count() == 0
+
+
 def test_forward_recursion_sums_over_all_state_paths():
     draw = np.random.default_rng(2)
     start, move = draw.dirichlet(np.ones(3)), draw.dirichlet(np.ones(3), 3)
