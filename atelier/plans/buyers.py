@@ -276,19 +276,26 @@ WHERE a.channels > 1
 
 
 def customer_lifetime_summary(purchases: DataFrame, lines: DataFrame) -> DataFrame:
-    """Per buyer with a joined line: first and last order day, orders, lines, units, net, products."""
-    joined = with_line_money(lines).join(
-        purchases.where(F.col("customer_id").isNotNull()).select("sale_id", "customer_id", "sale_date"), "sale_id"
+    """Per buyer with a joined line: first and last order day, orders, lines, units, net, products.
+
+    Lines are summed per order before buyers are, and distinct products counted apart, so no line is
+    copied for a distinct count.
+    """
+    known = purchases.where(F.col("customer_id").isNotNull()).select("sale_id", "customer_id", "sale_date")
+    per_order = known.join(sale_sums(lines), "sale_id").groupBy("customer_id", "sale_id").agg(
+        F.min("sale_date").alias("first_date"), F.max("sale_date").alias("last_date"), *[F.sum(c).alias(c) for c in ("lines", "units", "net")]
     )
-    return joined.groupBy("customer_id").agg(
-        F.min("sale_date").alias("first_date"),
-        F.max("sale_date").alias("last_date"),
-        F.count_distinct("sale_id").alias("orders"),
-        F.count(F.lit(1)).alias("lines"),
-        F.sum("quantity").cast("bigint").alias("units"),
+    summed = per_order.groupBy("customer_id").agg(
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("lines").alias("lines"),
+        F.sum("units").cast("bigint").alias("units"),
         money(F.sum("net")).alias("net"),
-        F.count_distinct("product_id").alias("products"),
     )
+    bought = known.select("sale_id", "customer_id").join(lines.select("sale_id", "product_id"), "sale_id")
+    products = bought.select("customer_id", "product_id").distinct().groupBy("customer_id").agg(F.count("product_id").alias("products"))
+    return summed.join(products, "customer_id")
 
 
 CUSTOMER_LIFETIME_SUMMARY_SQL = VALID_ROWS_SQL + """
