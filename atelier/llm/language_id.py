@@ -72,7 +72,9 @@ def training_sample(docs: DataFrame, allowed: Column) -> DataFrame:
     """
     order = F.pmod(F.xxhash64("doc_id", F.lit("language")), F.lit(1 << 40))
     labelled = docs.where(allowed & F.col("lang").isNotNull() & F.col("text").isNotNull())
-    sizes = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("size"))
+    sizes = labelled.groupBy("lang").count().collect()  # a row per language
+    # A map in the plan, since a join would shuffle whole texts by their language.
+    below = F.create_map(*[F.lit(x) for row in sizes for x in (row["lang"], (SAMPLE_PER_LANGUAGE << 40) // row["count"])])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -82,9 +84,9 @@ def training_sample(docs: DataFrame, allowed: Column) -> DataFrame:
                 ["order", "lang", "slots"],
             )
 
-    drawn = F.col("order") < F.floor(F.lit(SAMPLE_PER_LANGUAGE << 40) / F.col("size"))
-    sample = labelled.select("lang", "text", order.alias("order")).join(sizes, "lang").where(drawn)
-    return sample.select("order", "lang", "text").mapInArrow(run, "order bigint, lang string, slots binary").where("length(slots) > 0")
+    drawn = F.col("order") < F.try_element_at(below, F.col("lang")) if sizes else F.lit(False)
+    sample = labelled.select(order.alias("order"), "lang", "text").where(drawn)
+    return sample.mapInArrow(run, "order bigint, lang string, slots binary").where("length(slots) > 0")
 
 
 def _rows(slots: pa.Array) -> np.ndarray:
