@@ -22,55 +22,121 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from atelier.llm.components import connected_components
-from atelier.llm.text import lower_ascii, read_table, words_of
+from atelier.llm.text import read_table, text_groups
 from atelier.session import materialize
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
+# A fingerprint of more than this share of all documents is a hot one; there are fewer than as many.
+HOT_FINGERPRINTS = 1000
 HASH_SEED = 42
 _BITS = 64
 # Pairs of trie nodes expanded at once; more wait on a stack, which bounds memory.
 _FRONT = 1 << 20
-
-
-def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
-    """SimHash of one text: a bit is 1 if more than half of its shingles' hashes set it.
+# Bytes of text and shingles worked on at once; a longer text is read whole, its shingles in turns.
+_CHARS_AT_ONCE, _SHINGLES_AT_ONCE = 1 << 22, 1 << 17
+
+# The five primes of XXH64.
+_PRIMES = np.array(
+    [0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5], np.uint64
+)
+_BLANK = ord(" ")
+# Every byte of UTF-8 text with A-Z in lower case and blanks and line ends alike.
+_FOLDED = np.frombuffer(bytes(range(256)).lower().translate(bytes.maketrans(b"\t\n\v\f\r", b"     ")), np.uint8)
+# The eight bits of every byte as the eight bytes of a number.
+_SPREAD = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).view(np.uint64).reshape(-1)
+
+
+def _short_hashes(data: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+    """XXH64 of the ``size`` bytes from each start on, for sizes below 32; ``data`` has 8 bytes more."""
+
+    def turned(x: np.ndarray, by: int) -> np.ndarray:
+        return (x << np.uint64(by)) | (x >> np.uint64(64 - by))
+
+    lanes = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+    found, at = np.full(len(starts), HASH_SEED + size, np.uint64) + _PRIMES[4], 0
+    while size - at >= 8:
+        found ^= turned(lanes[starts + at] * _PRIMES[1], 31) * _PRIMES[0]
+        found = turned(found, 27) * _PRIMES[0] + _PRIMES[3]
+        at += 8
+    if size - at >= 4:
+        found ^= (lanes[starts + at] & np.uint64(0xFFFFFFFF)) * _PRIMES[0]
+        found = turned(found, 23) * _PRIMES[1] + _PRIMES[2]
+        at += 4
+    for at in range(at, size):
+        found = turned(found ^ data[starts + at] * _PRIMES[4], 11) * _PRIMES[0]
+    found = (found ^ found >> np.uint64(33)) * _PRIMES[1]
+    found = (found ^ found >> np.uint64(29)) * _PRIMES[2]
+    return found ^ found >> np.uint64(32)
+
+
+def _hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """XXH64 of each stretch of ``data``. Stretches of the same length below 32 bytes are hashed at once."""
+    sizes = np.minimum(ends - starts, 32).astype(np.uint8)
+    order = np.argsort(sizes, kind="stable")
+    cuts = np.searchsorted(sizes[order], np.arange(34))
+    found = np.empty(len(starts), np.uint64)
+    for size in range(1, 32):
+        rows = order[cuts[size] : cuts[size + 1]]
+        if len(rows):
+            found[rows] = _short_hashes(data, starts[rows], size)
+    whole, digest = memoryview(data), xxhash.xxh64_intdigest
+    for row in order[cuts[32] :].tolist():
+        found[row] = digest(whole[starts[row] : ends[row]], HASH_SEED)
+    return found
+
+
+def _bit_counts(hashes: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """For each run of hashes, given by its first one, how many set each of the 64 bits."""
+    # Eight counters of a byte each share one number, so at most 255 hashes are added before they are taken apart.
+    cuts = np.union1d(firsts, np.arange(0, len(hashes), 255))
+    sums = np.add.reduceat(_SPREAD[hashes.astype(">u8").view(np.uint8).reshape(-1, 8)], cuts, axis=0)
+    return np.add.reduceat(sums.view(np.uint8), np.searchsorted(cuts, firsts), axis=0, dtype=np.int64)
+
+
+def simhashes(texts: list[bytes], shingle_words: int = SHINGLE_WORDS) -> np.ndarray:
+    """SimHash of each UTF-8 text: a bit is 1 if more than half of its shingles' hashes set it.
 
     Shingles repeat as they do in the text. A text with fewer words than a shingle
-    hashes its whole word sequence; one without words (or null) gives 0.
+    hashes its whole word sequence; one without words gives 0.
     """
-    words = words_of(lower_ascii(text)) if text else []
-    if not words:
-        return 0
-    encoded = [w.encode("utf-8", "surrogatepass") for w in words]
-    digest = xxhash.xxh64_intdigest
-    if len(words) <= shingle_words:
-        return digest(b" ".join(encoded), HASH_SEED)
-    line = b" ".join(encoded)
-    ends = np.cumsum(np.fromiter(map(len, encoded), np.int64, len(encoded)) + 1) - 1
-    starts = np.concatenate(([0], ends[:-1] + 1))
-    n = len(words) - shingle_words + 1
-    hashes = np.fromiter(
-        (digest(line[s:e], HASH_SEED) for s, e in zip(starts[:n].tolist(), ends[shingle_words - 1 :].tolist())),
-        np.uint64,
-        n,
-    )
-    ones = np.zeros(_BITS, np.int64)
-    for i in range(0, n, 1 << 16):
-        part = hashes[i : i + (1 << 16)].astype(">u8").view(np.uint8).reshape(-1, 8)
-        ones += np.unpackbits(part, axis=1).sum(axis=0, dtype=np.int32)
-    return int.from_bytes(np.packbits(2 * ones > n).tobytes(), "big")
+    data = _FOLDED[np.frombuffer(b" ".join([*texts, b""]), np.uint8)]
+    blank = data == _BLANK
+    after_blank = np.concatenate(([True], blank[:-1]))
+    text_starts = np.concatenate(([0], np.cumsum([len(t) + 1 for t in texts], dtype=np.int64)))
+    firsts = np.searchsorted(np.flatnonzero(~blank & after_blank), text_starts)
+    n_words, firsts = np.diff(firsts), firsts[:-1]
+    data = data[~(blank & after_blank)]  # one blank after each word
+    ends = np.flatnonzero(data == _BLANK)
+    starts = np.concatenate(([0], ends + 1))
+    data = np.concatenate((data, np.zeros(8, np.uint8)))
+
+    n = np.where(n_words > 0, np.maximum(n_words - shingle_words + 1, 1), 0)
+    before = np.cumsum(n) - n
+    ones = np.zeros((len(texts), _BITS), np.int64)
+    for low in range(0, int(n.sum()), _SHINGLES_AT_ONCE):
+        shingle = np.arange(low, min(low + _SHINGLES_AT_ONCE, int(n.sum())))
+        text = np.searchsorted(before + n, shingle, side="right")
+        word = firsts[text] + shingle - before[text]
+        hashes = _hashes(data, starts[word], ends[word + np.minimum(n_words, shingle_words)[text] - 1])
+        runs = np.flatnonzero(np.concatenate(([True], text[1:] != text[:-1])))
+        ones[text[runs]] += _bit_counts(hashes, runs)
+    return np.packbits(2 * ones > n[:, None], axis=1).view(">u8").reshape(-1).astype(np.uint64)
+
+
+def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
+    """SimHash of one text; 0 for null."""
+    return int(simhashes([(text or "").encode("utf-8", "surrogatepass")], shingle_words)[0])
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and ``bits``, the fingerprint as a signed bigint, for every document."""
+    """``doc_id`` and ``bits``, the fingerprint as a signed bigint, for every document. A null text has no words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            bits = np.array([fingerprint(t.as_py(), shingle_words) for t in batch.column("text")], np.uint64)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").cast(pa.int64()), pa.array(bits.view(np.int64))], ["doc_id", "bits"]
-            )
+        for table in text_groups(batches, _CHARS_AT_ONCE):
+            texts = [t or b"" for t in table.column("text").cast(pa.binary()).to_pylist()]
+            bits = pa.array(simhashes(texts, shingle_words).view(np.int64))
+            yield pa.RecordBatch.from_arrays([table.column("doc_id").combine_chunks(), bits], ["doc_id", "bits"])
 
     return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(
         run, "doc_id bigint, bits bigint"
@@ -175,14 +241,20 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     many documents have them. A null doc_id keeps its row and takes part in no link.
     """
     marked = materialize(fingerprints(docs, shingle_words), "simhash")
-    leaves = materialize(
-        marked.where("doc_id is not null").groupBy("bits").agg(F.min("doc_id").alias("first_id")), "simhash"
+    leaves = marked.where("doc_id is not null").groupBy("bits").agg(
+        F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies")
     )
+    leaves = materialize(leaves, "simhash")
     components = connected_components(_links(leaves, max_bits))
     roots = leaves.join(components, leaves.first_id == components.node, "left").select(
-        "bits", F.coalesce("component", "first_id").alias("component_id")
+        "bits", "copies", F.coalesce("component", "first_id").alias("component_id")
     )
-    return marked.join(roots, "bits", "left").select(
+    roots = materialize(roots, "simhash")
+    # Very common fingerprints go to every task, so that their documents do not meet in one.
+    hot = F.col("copies") * HOT_FINGERPRINTS > marked.count()
+    found = marked.join(F.broadcast(roots.where(hot).drop("copies")), "bits", "left")
+    rest = found.where("component_id is null").drop("component_id").join(roots.where(~hot).drop("copies"), "bits", "left")
+    return found.where("component_id is not null").unionByName(rest).select(
         "doc_id", "bits", F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id")
     )
 

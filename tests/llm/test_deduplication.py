@@ -5,10 +5,12 @@ from __future__ import annotations
 import re
 
 import numpy as np
+import pytest
 import xxhash
 from pyspark.sql import functions as F
 
 from atelier.llm import components, simhash, substring_dedup
+from atelier.llm.text import lower_ascii
 
 
 def reachable(pairs, nodes):
@@ -62,7 +64,24 @@ def test_trie_links_connect_what_all_pairs_connect():
     assert reachable(list(zip(i.tolist(), j.tolist())), nodes) == reachable(list(zip(*np.nonzero(near))), nodes)
 
 
-def test_near_duplicate_groups_match_brute_force(documents, prose, odd_texts):
+@pytest.mark.parametrize("shingle_words", [1, 3, 5])
+def test_many_texts_at_once_have_the_same_fingerprints(prose, odd_texts, monkeypatch, shingle_words):
+    monkeypatch.setattr(simhash, "_SHINGLES_AT_ONCE", 1000)
+    sizes = [" ".join("é" * n if n % 2 else "W" * n for _ in range(4)) for n in range(1, 40)]
+    texts = [t or "" for t in [*odd_texts, *sizes, "a\x0bB\x1cc\r\nd e", *(prose(n) for n in range(300))]]
+    expected = []
+    for text in texts:
+        w = words(lower_ascii(text))
+        runs = [" ".join(w[i : i + shingle_words]) for i in range(max(len(w) - shingle_words + 1, min(len(w), 1)))]
+        hashes = np.array([xxhash.xxh64_intdigest(r, 42) for r in runs], np.uint64)
+        ones = [int((hashes >> np.uint64(b) & np.uint64(1)).sum()) for b in range(64)]
+        expected.append(sum(1 << b for b in range(64) if 2 * ones[b] > len(runs)))
+    assert simhash.simhashes([t.encode() for t in texts], shingle_words).tolist() == expected
+
+
+@pytest.mark.parametrize("hot_fingerprints", [simhash.HOT_FINGERPRINTS, 12])
+def test_near_duplicate_groups_match_brute_force(documents, prose, odd_texts, monkeypatch, hot_fingerprints):
+    monkeypatch.setattr(simhash, "HOT_FINGERPRINTS", hot_fingerprints)
     long = prose(3000)
     texts = [*odd_texts, long, long + " end", "start " + long, *(prose(300) for _ in range(10))]
     prints = [simhash.fingerprint(t) for t in texts]
