@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from atelier.llm.simhash import near_duplicates
 from atelier.llm.text import read_table, word_count
 from atelier.session import materialize
 
@@ -125,11 +126,18 @@ def pack(items: DataFrame, capacity: int = CAPACITY, source_slots: int = SOURCE_
 
 
 def pack_documents(docs: DataFrame, **options: int) -> DataFrame:
-    """Pack whole documents; those with the same text form a duplicate cluster."""
-    return pack(
-        docs.select("doc_id", "source", F.xxhash64("text").alias("cluster"), word_count(F.col("text")).alias("size")),
-        **options,
+    """Pack whole documents; near duplicates, exact copies among them, form a duplicate cluster.
+
+    Rows that repeat a doc_id share its cluster. A row without an id belongs with those of the same text.
+    """
+    groups = near_duplicates(docs).groupBy("doc_id").agg(F.min("component_id").alias("cluster"))
+    sized = docs.select(
+        F.col("doc_id").cast("bigint").alias("doc_id"),
+        "source",
+        F.xxhash64("text").alias("text_hash"),
+        word_count(F.col("text")).alias("size"),
     )
+    return pack(sized.join(groups, "doc_id", "left").withColumn("cluster", F.coalesce("cluster", "text_hash")), **options)
 
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
+from functools import cache
 
 import numpy as np
 import pytest
@@ -12,6 +13,9 @@ from atelier.llm import mixing, packing, quality
 from atelier.llm.text import words_of
 
 
+LABELS = "doc_id bigint, quality int, toxic int"
+
+
 def expected_targets(sizes, share=1.5, most=2.0, weights=(3, 1, 2)):
     names = sorted(sizes, key=lambda s: (s is None, s or ""))
     weight = {s: weights[k % len(weights)] for k, s in enumerate(names)}
@@ -47,7 +51,9 @@ def test_each_source_meets_its_target(spark, documents, prose, odd_texts, monkey
     assert mixing.mixed_documents(documents([]), labels).count() == 0
 
 
-def test_bins_hold_every_word_and_no_conflict(documents, prose, odd_texts):
+@pytest.mark.parametrize("shard_pieces", [packing.SHARD_PIECES, 50])
+def test_bins_hold_every_word_and_no_conflict(documents, prose, odd_texts, monkeypatch, shard_pieces):
+    monkeypatch.setattr(packing, "SHARD_PIECES", shard_pieces)
     draw = random.Random(4)
     same = prose(30)
     texts = [*odd_texts, *(prose(draw.randint(1, 90)) for _ in range(150)), *[same] * 40]
@@ -75,11 +81,42 @@ def test_best_fit_takes_the_tightest_compatible_bin():
     assert packing.pack_shard(sizes, np.zeros(5, int), clusters, 10, 5).tolist() == [0, 1, 2, 2, 0]
 
 
+def test_near_copies_go_to_different_sequences(documents, prose):
+    long = prose(3000)
+    texts = [long, long + " end", "start " + long, *(prose(300) for _ in range(6)), long]
+    rows = packing.pack_documents(documents(texts, sources=range(10)), capacity=20_000).collect()
+    bins = {r.doc_id: r.bin_id for r in rows}
+    assert len({bins[i] for i in (0, 1, 2, 9)}) == 4
+    assert len(set(bins.values())) == 4
+
+
+def test_every_piece_goes_where_a_plain_best_fit_puts_it():
+    draw = np.random.default_rng(7)
+    sizes = np.sort(draw.integers(1, 60, 400))[::-1]
+    sources, clusters = draw.integers(0, 4, 400), np.where(draw.random(400) < 0.3, 1, draw.integers(0, 150, 400))
+    bins, expected = [], []
+    for size, source, cluster in zip(sizes, sources, clusters):
+        fitting = [
+            (100 - sum(p[0] for p in b), k)
+            for k, b in enumerate(bins)
+            if sum(p[0] for p in b) + size <= 100
+            and all(p[2] != cluster for p in b)
+            and sum(p[1] == source for p in b) < 2
+        ]
+        k = min(fitting)[1] if fitting else len(bins)
+        if not fitting:
+            bins.append([])
+        bins[k].append((size, source, cluster))
+        expected.append(k)
+    assert packing.pack_shard(sizes, sources, clusters, 100, 2).tolist() == expected
+
+
 def test_quality_filter_keeps_prose_and_rejects_noise(spark, documents, prose):
     # Made up for the test: shouting and table debris stand for junk pages.
     junk = ["!!".join(prose(80).upper().split()), " | ".join(prose(80).split()) + "%%% ###"] * 5
     texts = [*(prose(120) for _ in range(60)), *junk, None, ""]
-    labels = spark.createDataFrame([(i, 1) for i in range(40)], "doc_id bigint, quality int")
+    # Documents labelled both good and toxic, here junk, are not learned from.
+    labels = spark.createDataFrame([(i, 1, int(i >= 60)) for i in (*range(40), *range(60, 70))], LABELS)
     docs = documents(texts, languages=("en", None))
     kept = {r.doc_id for r in quality.keep_good_documents(docs, labels).collect()}
     assert kept == set(range(60))
@@ -94,7 +131,7 @@ def test_thresholds_use_all_trusted_documents_that_were_not_learned(spark, docum
     rare = lambda: " ".join("".join(draw.choices("bcdfghjkpqvwxz", k=6)) for _ in range(60))
     texts = [rare() if i % 20 == 0 else prose(60) for i in range(400)]
     languages = ["xx", *["en"] * 19]
-    labels = spark.createDataFrame([(i, 1) for i in range(400)], "doc_id bigint, quality int")
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(400)], LABELS)
     found = quality.judge(documents(texts, languages=languages), labels).collect()
     highest = {x: max(r.perplexity for r in found if r.lang == x) for x in ("xx", "en")}
     limits = {r.lang: r.threshold for r in found}
@@ -105,3 +142,39 @@ def test_model_probabilities_sum_to_one(documents, prose):
     model = quality.train(documents([prose(200) for _ in range(5)]))
     sums = np.exp2(model.astype(float)).reshape(-1, quality.ALPHABET).sum(axis=1)
     assert np.allclose(sums, 1, atol=1e-4)
+
+
+def test_model_equals_a_plain_kneser_ney_model(documents, prose):
+    texts = [prose(150), prose(90).title(), "12, 13. " * 20, "x"]
+    folded = [[quality._START] * 3 + [int(quality._FOLDED[ord(c)]) for c in t] for t in texts]
+    counts = {4: Counter(tuple(t[i : i + 4]) for t in folded for i in range(len(t) - 3))}
+    for order in (3, 2, 1):
+        counts[order] = Counter(gram[1:] for gram in counts[order + 1])
+
+    def discount(order, n):
+        one, two, three, four = (sum(c == k for c in counts[order].values()) for k in (1, 2, 3, 4))
+        if not one:
+            return 0.1
+        y = one / (one + 2 * two)
+        raw = (1 - 2 * y * two / one, 2 - 3 * y * three / two if two else 0.5, 3 - 4 * y * four / three if three else 0.5)
+        k = min(n, 3)
+        return min(max(raw[k - 1], 0.01), k - 0.01)
+
+    @cache
+    def probability(gram):
+        if not gram:
+            return 1 / quality.ALPHABET
+        follow = {g: n for g, n in counts[len(gram)].items() if g[:-1] == gram[:-1]}
+        below = probability(gram[1:])
+        if not follow:
+            return below
+        kept = follow[gram] - discount(len(gram), follow[gram]) if gram in follow else 0
+        return (kept + sum(discount(len(gram), n) for n in follow.values()) * below) / sum(follow.values())
+
+    model = quality.train(documents(texts))
+    draw = random.Random(9)
+    seen = draw.sample(sorted(counts[4]), 60)
+    unseen = [tuple(draw.randrange(quality.ALPHABET) for _ in range(4)) for _ in range(30)] + [(*g[:3], 5) for g in seen[:30]]
+    for gram in seen + unseen:
+        at = sum(code * quality.ALPHABET ** (3 - k) for k, code in enumerate(gram))
+        assert 2 ** float(model[at]) == pytest.approx(probability(gram), rel=1e-4)
