@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from atelier.llm.fm_index import FmIndex
@@ -28,8 +28,10 @@ from atelier.session import materialize
 
 WINDOW = 50
 ANCHOR_WORDS = 30
-# Source documents in a shard, and suspects streamed against one copy of it.
+# Source documents in a shard, and suspects streamed against one copy of it; fewer if their texts are long.
 SHARD_SOURCES, SHARD_SUSPECTS = 2000, 4000
+# Characters of all sources in a shard, and of all its suspects, beyond one text of any length.
+SHARD_CHARS = 1 << 25
 # Windows that one search covers; longer runs are searched in pieces side by side.
 _STRETCH = 256
 # Texts are hashed together up to this many bytes.
@@ -201,6 +203,11 @@ def earlier_windows(
     return found
 
 
+def _parts(documents: int) -> Column:
+    """How many parts a group of texts needs to hold about ``documents`` and SHARD_CHARS characters each."""
+    return F.ceil(F.greatest(F.count(F.lit(1)) / documents, F.sum("chars") / SHARD_CHARS)).cast("int")
+
+
 def repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """``doc_id, first_word, end_word``: runs of words that an earlier document has too.
 
@@ -214,13 +221,15 @@ def repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     hits = marked.join(first, "anchor").where("source < doc_id")
     hits = materialize(hits.select("doc_id", "source", "anchor"), "substring_dedup")
     sources = hits.groupBy("source").agg(F.collect_set("anchor").alias("anchors"))
-    shards = -(-hits.select("source").distinct().count() // SHARD_SOURCES) or 1
+    sizes = docs.groupBy("doc_id").agg(F.sum(F.length("text")).alias("chars"))
+    sizes = materialize(sizes.join(hits.select("doc_id").union(hits.select("source")).distinct(), "doc_id"), "substring_dedup")
+    own_sizes = hits.select(F.col("source").alias("doc_id")).distinct().join(sizes, "doc_id")
+    shards = own_sizes.agg(_parts(SHARD_SOURCES)).first()[0] or 1
     shard = lambda c: F.pmod(F.xxhash64(c), F.lit(shards))
     suspects = hits.groupBy("doc_id", shard("source").alias("shard")).agg(F.collect_set("anchor").alias("anchors"))
     # A shard whose sources very many documents repeat is copied, and its suspects are split.
-    copies = hits.select("doc_id", shard("source").alias("shard")).distinct().groupBy("shard").agg(
-        F.ceil(F.count(F.lit(1)) / SHARD_SUSPECTS).cast("int").alias("copies")
-    )
+    dealt = hits.select("doc_id", shard("source").alias("shard")).distinct().join(sizes, "doc_id")
+    copies = dealt.groupBy("shard").agg(_parts(SHARD_SUSPECTS).alias("copies"))
     copies = materialize(copies, "substring_dedup")
     asked = suspects.join(copies, "shard").select(
         "doc_id", "shard", F.pmod(F.xxhash64("doc_id"), F.col("copies")).cast("int").alias("copy"), "anchors",

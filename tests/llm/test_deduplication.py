@@ -106,7 +106,10 @@ def removed_words(texts, window):
     return kept
 
 
-def test_repeated_passages_match_brute_force(documents, prose, odd_texts):
+@pytest.mark.parametrize("limits", [{}, {"SHARD_SOURCES": 3, "SHARD_SUSPECTS": 2}, {"SHARD_CHARS": 2000}])
+def test_repeated_passages_match_brute_force(documents, prose, odd_texts, monkeypatch, limits):
+    for name, value in limits.items():
+        monkeypatch.setattr(substring_dedup, name, value)
     shared, other = prose(60), prose(80)
     texts = [*odd_texts]
     for k in range(12):

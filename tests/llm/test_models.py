@@ -249,3 +249,12 @@ def test_a_word_more_changes_few_signatures(documents, prose):
     rows = spot_signatures.with_signatures(documents([" ".join(words[:n]) for n in range(30, 60)]), "text", "s").orderBy("doc_id").collect()
     for a, b in itertools.pairwise(rows):
         assert len({*a.s} ^ {*b.s}) <= 8
+
+
+def test_empty_tables_give_no_rows(spark, documents):
+    empty = documents([]).withColumn("held_out", F.lit(False))
+    assert hidden_markov.score_texts(empty.select("doc_id", "text", "held_out")).count() == 0
+    vectors = spark.createDataFrame([], "vec_id bigint, embedding array<float>")
+    assert vector_search.top_k(vectors, vectors).count() == 0
+    pages = spark.createDataFrame([], "page_id bigint, url string, html string")
+    assert html_extraction.extract_pages(pages).count() == 0
