@@ -127,54 +127,88 @@ def test_quality_filter_keeps_prose_and_rejects_noise(spark, documents, prose):
 def test_thresholds_use_all_trusted_documents_that_were_not_learned(spark, documents, prose, monkeypatch):
     monkeypatch.setattr(quality, "TRUSTED_SAMPLE", 40)
     draw = random.Random(8)
-    # Made up for the test: a rare language of consonants, which a model of the common one finds unlikely.
+    # Made up for the test: a rare language of consonants without any common words.
     rare = lambda: " ".join("".join(draw.choices("bcdfghjkpqvwxz", k=6)) for _ in range(60))
     texts = [rare() if i % 20 == 0 else prose(60) for i in range(400)]
     languages = ["xx", *["en"] * 19]
     labels = spark.createDataFrame([(i, 1, 0) for i in range(400)], LABELS)
     found = quality.judge(documents(texts, languages=languages), labels).collect()
+    assert all(r.keep for r in found)
     highest = {x: max(r.perplexity for r in found if r.lang == x) for x in ("xx", "en")}
-    limits = {r.lang: r.threshold for r in found}
-    assert highest["en"] < limits["en"] < highest["xx"] < limits["xx"] < 1.2 * highest["xx"]
-
-
-def test_model_probabilities_sum_to_one(documents, prose):
-    model = quality.train(documents([prose(200) for _ in range(5)]))
-    sums = np.exp2(model.astype(float)).reshape(-1, quality.ALPHABET).sum(axis=1)
-    assert np.allclose(sums, 1, atol=1e-4)
-
-
-def test_model_equals_a_plain_kneser_ney_model(documents, prose):
-    texts = [prose(150), prose(90).title(), "12, 13. " * 20, "x"]
-    folded = [[quality._START] * 3 + [int(quality._FOLDED[ord(c)]) for c in t] for t in texts]
-    counts = {4: Counter(tuple(t[i : i + 4]) for t in folded for i in range(len(t) - 3))}
-    for order in (3, 2, 1):
-        counts[order] = Counter(gram[1:] for gram in counts[order + 1])
-
-    def discount(order, n):
-        one, two, three, four = (sum(c == k for c in counts[order].values()) for k in (1, 2, 3, 4))
-        if not one:
-            return 0.1
-        y = one / (one + 2 * two)
-        raw = (1 - 2 * y * two / one, 2 - 3 * y * three / two if two else 0.5, 3 - 4 * y * four / three if three else 0.5)
+    floors, limits = ({r.lang: r[name] for r in found} for name in ("floor", "threshold"))
+    assert highest["xx"] < limits["xx"] < floors["en"] < highest["en"] < limits["en"]
+    # Under the name of the common language, such texts are noise.
+    found = quality.judge(documents([*texts, rare()], languages=[*languages * 20, "en"]), labels).collect()
+    assert [r.doc_id for r in found if not r.keep] == [400]
+
+
+def test_quality_filter_rejects_jumbled_words(documents, prose):
+    distinct = lambda n: " ".join(dict.fromkeys(prose(n).split()))
+    sentences = lambda n: " ".join(f"{distinct(6).capitalize()}, {distinct(4)}." for _ in range(n))
+    good = [sentences(20) for _ in range(80)]
+    draw = random.Random(3)
+    # Made up for the test: the same words in random order, and words said over and over.
+    jumbled = [" ".join(draw.sample(t.split(), len(t.split()))) for t in good[:20]]
+    stuck = [" ".join([w] * 60) for w in prose(10).split()]
+    docs = documents([*good, *jumbled, *stuck])
+    labels = docs.sparkSession.createDataFrame([(i, 1, 0) for i in range(60)], LABELS)
+    assert {r.doc_id for r in quality.keep_good_documents(docs, labels).collect()} == set(range(80))
+
+
+def test_tokens_become_symbols():
+    codes = quality.Codes(["the", ","])
+    known, comma = quality.FIRST_KNOWN, quality.FIRST_KNOWN + 1
+    edge, capital, shout, again = quality.EDGE, quality.CAPITAL, quality.SHOUT, quality.AGAIN
+    expected = [edge, capital, known, again, comma, shout, quality.WORD, quality.DIGITS, quality.SIGN, edge]
+    assert codes.symbols("The the, ÜNÏ 12 !?").tolist() == expected
+    assert codes.symbols(" \n").tolist() == []
+
+
+def test_model_equals_a_plain_kneser_ney_model(spark, documents, prose):
+    texts = [*(prose(150) for _ in range(6)), prose(90).title(), "12, 13. " * 20, "x", None, " "]
+    model = quality.train(documents(texts))
+    width = quality.FIRST_KNOWN + len(model.vocabulary)
+    assert len(model.vocabulary) == 50  # the words of the prose; the signs are in one text only
+    codes = quality.Codes(model.vocabulary)
+    pairs = Counter()
+    for text in texts:
+        symbols = codes.symbols(text or "").tolist()
+        pairs.update(zip(symbols, symbols[1:]))
+    singles = Counter((symbol,) for _, symbol in pairs)
+
+    def discount(counts, n):
+        one, two, three, four = (sum(c == k for c in counts.values()) for k in (1, 2, 3, 4))
+        y = one / (one + 2 * two) if one else 0
+        raw = (
+            1 - 2 * y * two / one if one else 0.1,
+            2 - 3 * y * three / two if two else 0.5,
+            3 - 4 * y * four / three if three else 0.5,
+        )
         k = min(n, 3)
         return min(max(raw[k - 1], 0.01), k - 0.01)
 
     @cache
     def probability(gram):
         if not gram:
-            return 1 / quality.ALPHABET
-        follow = {g: n for g, n in counts[len(gram)].items() if g[:-1] == gram[:-1]}
+            return 1 / width
+        counts = pairs if len(gram) == 2 else singles
+        follow = {g: n for g, n in counts.items() if g[:-1] == gram[:-1]}
         below = probability(gram[1:])
         if not follow:
             return below
-        kept = follow[gram] - discount(len(gram), follow[gram]) if gram in follow else 0
-        return (kept + sum(discount(len(gram), n) for n in follow.values()) * below) / sum(follow.values())
-
-    model = quality.train(documents(texts))
-    draw = random.Random(9)
-    seen = draw.sample(sorted(counts[4]), 60)
-    unseen = [tuple(draw.randrange(quality.ALPHABET) for _ in range(4)) for _ in range(30)] + [(*g[:3], 5) for g in seen[:30]]
-    for gram in seen + unseen:
-        at = sum(code * quality.ALPHABET ** (3 - k) for k, code in enumerate(gram))
-        assert 2 ** float(model[at]) == pytest.approx(probability(gram), rel=1e-4)
+        kept = follow[gram] - discount(counts, follow[gram]) if gram in follow else 0
+        return (kept + sum(discount(counts, n) for n in follow.values()) * below) / sum(follow.values())
+
+    every = spark.createDataFrame([(a, b) for a in range(width) for b in range(width)], "before bigint, symbol bigint")
+    found = {(r.before, r.symbol): r.probability for r in quality.with_probability(every, model).collect()}
+    assert len(found) == width**2
+    assert all(p == pytest.approx(probability(gram), rel=1e-9) for gram, p in found.items())
+    for before in range(width):
+        assert sum(found[before, symbol] for symbol in range(width)) == pytest.approx(1)
+
+    scores = {r.doc_id: r for r in quality.scored(documents(texts), model).collect()}
+    assert len(scores) == len(texts)
+    assert [scores[i]["__perplexity"] for i in (9, 10)] == [None, None]
+    symbols = codes.symbols(texts[6]).tolist()
+    bits = -sum(np.log2(probability(pair)) for pair in zip(symbols, symbols[1:]))
+    assert scores[6]["__perplexity"] == pytest.approx(2 ** (bits / (len(symbols) - 1)))
