@@ -44,6 +44,16 @@ def sale_sums(lines: DataFrame) -> DataFrame:
     )
 
 
+def product_month_lines(purchases: DataFrame, lines: DataFrame) -> DataFrame:
+    """Lines with the month of their order and their money, dealt by product and month.
+
+    Any one task meets few lines of a product's month, so sums made before the shuffle would be as many
+    as the lines, and wider. Money is worked out after the last shuffle for the same reason.
+    """
+    dated = lines.join(with_month(purchases).select("sale_id", "month"), "sale_id")
+    return with_line_money(dated.repartition("product_id", "month"))
+
+
 def order_sums(purchases: DataFrame, lines: DataFrame, keys: list[str | Column]) -> DataFrame:
     """Line sums grouped by order attributes, through the inner join on sale_id.
 

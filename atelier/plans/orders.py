@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from atelier.functions.typing_rules import MONEY_TYPE
-from atelier.plans.facts import copies, money, sale_sums, valid_tables, with_line_money, with_month
+from atelier.plans.facts import copies, money, product_month_lines, sale_sums, valid_tables, with_line_money, with_month
 from atelier.sources.staging import VALID_ROWS_SQL
 
 
@@ -193,8 +193,7 @@ def category_month_revenue(products: DataFrame, purchases: DataFrame, lines: Dat
     exactly as the per-line cost does).
     """
     per_product_month = (
-        with_line_money(lines)
-        .join(with_month(purchases).select("sale_id", "month"), "sale_id")
+        product_month_lines(purchases, lines)
         .groupBy("product_id", "month")
         .agg(
             F.sum("gross").alias("gross"),

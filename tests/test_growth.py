@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from atelier.plans import behaviour
+from atelier.plans import behaviour, orders
 from atelier.sources.staging import COLUMNS, TABLES, load_valid, raw_schema
 
 ROWS = {
@@ -16,11 +16,16 @@ ROWS = {
 
 
 @pytest.fixture(scope="module")
-def stored(spark, tmp_path_factory):
-    """Typed rows of small stored tables, made up for these tests."""
+def root(spark, tmp_path_factory):
+    """A folder of small staging tables, made up for these tests."""
     root = str(tmp_path_factory.mktemp("stored"))
     for table in TABLES:
         spark.createDataFrame([ROWS[table]], raw_schema(table, columns=COLUMNS[table])).write.parquet(f"{root}/{table}.parquet")
+    return root
+
+
+@pytest.fixture(scope="module")
+def stored(spark, root):
     return load_valid(spark, root)
 
 
@@ -33,3 +38,20 @@ def test_orders_are_never_sent_whole_to_every_task(stored):
     steps = plan(behaviour.price_at_sale(stored.purchases, stored.lines))
     orders = next(i for i, s in enumerate(steps) if "Join" in s and "sale_id" in s)
     assert "SortMergeJoin" in steps[orders]
+
+
+def executed(df) -> list[str]:
+    """The steps that Spark runs, shuffles included, from the result to the tables."""
+    return df._jdf.queryExecution().executedPlan().toString().splitlines()
+
+
+@pytest.mark.parametrize(
+    "summed",
+    [
+        lambda t: orders.category_month_revenue(t.products, t.purchases, t.lines),
+    ],
+)
+def test_lines_reach_their_product_and_month_before_they_are_summed(stored, summed):
+    steps = executed(summed(stored))
+    *_, whole, part = (i for i, s in enumerate(steps) if "HashAggregate" in s)
+    assert not [s for s in steps[whole:part] if "Exchange" in s]
