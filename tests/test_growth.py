@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from atelier.plans import behaviour, orders, products
+from atelier.plans import behaviour, orders, products, trends
 from atelier.sources.staging import COLUMNS, TABLES, load_valid, raw_schema
 
 ROWS = {
@@ -50,6 +50,7 @@ def executed(df) -> list[str]:
     [
         lambda t: orders.category_month_revenue(t.products, t.purchases, t.lines),
         lambda t: products.top_products_by_brand_month(t.products, t.purchases, t.lines),
+        lambda t: trends.product_moving_average(t.purchases, t.lines),
     ],
 )
 def test_lines_reach_their_product_and_month_before_they_are_summed(stored, summed):
