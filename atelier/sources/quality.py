@@ -52,12 +52,13 @@ def data_quality_report(raw: Staging) -> DataFrame:
 def orphan_rows_report(raw: Staging) -> DataFrame:
     """Rows whose references do not resolve, one row per named check.
 
-    Rows are counted per key before the anti-join, so a hot product or buyer is one row there.
+    Lines and orders are counted per product and buyer before the anti-join, so a hot one is one row
+    there. An order has few lines, so its rows are compared as they are: counts would take more memory.
     """
 
     def unresolved(name: str, df: DataFrame, key: str, known: DataFrame) -> DataFrame:
-        per_key = df.groupBy(key).agg(_rows().alias("n"))
-        return total(name, per_key.join(known.select(key).distinct(), key, "left_anti"))
+        counted = df.select(key, F.lit(1).alias("n")) if key == "sale_id" else df.groupBy(key).agg(_rows().alias("n"))
+        return total(name, counted.join(known.select(key), key, "left_anti"))
 
     def total(name: str, counts: DataFrame) -> DataFrame:
         rows = F.coalesce(F.sum("n"), F.lit(0)).cast("bigint")

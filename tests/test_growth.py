@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from atelier.plans import behaviour, orders, products, trends
-from atelier.sources.staging import COLUMNS, TABLES, load_valid, raw_schema
+from atelier.sources.quality import orphan_rows_report
+from atelier.sources.staging import COLUMNS, TABLES, load_valid, raw_schema, read_staging
 
 ROWS = {
     "customers": (1, "SE", "2024-01-01"),
@@ -57,3 +58,8 @@ def test_lines_reach_their_product_and_month_before_they_are_summed(stored, summ
     steps = executed(summed(stored))
     *_, whole, part = (i for i, s in enumerate(steps) if "HashAggregate" in s)
     assert not [s for s in steps[whole:part] if "Exchange" in s]
+
+
+def test_order_ids_are_compared_without_being_counted_first(spark, root):
+    steps = executed(orphan_rows_report(read_staging(spark, root)))
+    assert not [s for s in steps if "HashAggregate(keys=[sale_id" in s]
