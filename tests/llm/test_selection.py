@@ -125,7 +125,7 @@ def test_quality_filter_keeps_prose_and_rejects_noise(spark, documents, prose):
 
 
 def test_thresholds_use_all_trusted_documents_that_were_not_learned(spark, documents, prose, monkeypatch):
-    monkeypatch.setattr(quality, "TRUSTED_SAMPLE", 40)
+    monkeypatch.setattr(quality, "SENT_IDS", 40)
     draw = random.Random(8)
     # Made up for the test: a rare language of consonants without any common words.
     rare = lambda: " ".join("".join(draw.choices("bcdfghjkpqvwxz", k=6)) for _ in range(60))
@@ -142,6 +142,16 @@ def test_thresholds_use_all_trusted_documents_that_were_not_learned(spark, docum
     assert [r.doc_id for r in found if not r.keep] == [400]
 
 
+def test_every_trusted_document_trains_the_model_or_sets_thresholds(spark, monkeypatch):
+    docs = spark.range(90_000).selectExpr("id as doc_id", "'one two' as text", "'en' as lang")
+    labels = docs.selectExpr("doc_id", "1 as quality", "0 as toxic")
+    held_out = docs.where(f"pmod(xxhash64(doc_id), {quality.HELD_OUT_OF}) = 0").count()
+    learned, train = [], quality.train
+    monkeypatch.setattr(quality, "train", lambda texts: learned.append(texts.count()) or train(texts))
+    quality.judged(docs, labels)
+    assert learned == [90_000 - held_out]
+
+
 def test_quality_filter_rejects_jumbled_words(documents, prose):
     distinct = lambda n: " ".join(dict.fromkeys(prose(n).split()))
     sentences = lambda n: " ".join(f"{distinct(6).capitalize()}, {distinct(4)}." for _ in range(n))
