@@ -120,3 +120,16 @@ def test_a_restarted_stream_counts_each_line_once(spark, tmp_path):
     arrive("purchases", [(2, 5, "2023-05-01", "Web", "NA")], orders)  # after its line, and dated long before
     arrive("purchase_lines", [(1, 2, "1", "1", "0")], lines)
     assert run() == [("2023-05-01", Decimal("4.00"), 1), ("2024-02-01", Decimal("10.00"), 1)]
+
+
+def test_a_daily_stream_stores_each_order_once(spark, tmp_path):
+    orders, lines, out, state = (str(tmp_path / n) for n in ("orders", "lines", "out", "state"))
+    ids = ", ".join(f"{c} {'bigint' if c.endswith('_id') else 'string'}" for c in COLUMNS["purchases"])
+    sold = [(1, 5, "2024-02-01", "Web", "NA"), (1, 5, "2024-02-01", "Web", "NA"), (2, 5, "2024-02-02", "Web", "NA")]
+    spark.createDataFrame(sold, ids).write.parquet(orders)
+    ids = ", ".join(f"{c} {'bigint' if c.endswith('_id') else 'string'}" for c in COLUMNS["purchase_lines"])
+    spark.createDataFrame([(1, 1, "2", "5", "1"), (1, 2, None, "5", "0")], ids).write.parquet(lines)
+    q = start_daily_net(spark, orders, lines, out, state)
+    q.awaitTermination()
+    assert [tuple(r)[1:] for r in current_daily(spark, out).collect()] == [(Decimal("18.00"), 1)]
+    assert [s["numRowsTotal"] for s in q.lastProgress["stateOperators"]] == [2]
