@@ -63,3 +63,9 @@ def test_lines_reach_their_product_and_month_before_they_are_summed(stored, summ
 def test_order_ids_are_compared_without_being_counted_first(spark, root):
     steps = executed(orphan_rows_report(read_staging(spark, root)))
     assert not [s for s in steps if "HashAggregate(keys=[sale_id" in s]
+
+
+def test_frequent_baskets_take_no_more_tasks_for_more_products(spark):
+    held = [(order, 3 * (order // 3) + i) for order in range(1500) for i in range(3)]
+    found = behaviour.frequent_baskets(spark.createDataFrame(held, "sale_id bigint, product_id bigint"))
+    assert found.count() == 500 and found.rdd.getNumPartitions() < 30
