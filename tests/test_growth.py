@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from atelier.plans import behaviour, orders, products, trends
+from atelier.plans import behaviour, catalogue, orders, products, trends
 from atelier.sources.quality import orphan_rows_report
 from atelier.sources.staging import COLUMNS, TABLES, load_valid, raw_schema, read_staging
 
@@ -65,6 +65,12 @@ def test_order_ids_are_compared_without_being_counted_first(spark, root):
     assert not [s for s in steps if "HashAggregate(keys=[sale_id" in s]
 
 
+def test_products_named_for_buyers_part_only_where_they_are_counted(stored):
+    steps = executed(catalogue.product_recommendations(stored.purchases, stored.lines))
+    parted = next(i for i, s in enumerate(steps) if "Generate" in s)
+    assert not [s for s in steps[:parted] if "Exchange" in s]
+
+
 def test_frequent_baskets_take_no_more_tasks_for_more_products(spark):
     held = [(order, 3 * (order // 3) + i) for order in range(1500) for i in range(3)]
     found = behaviour.frequent_baskets(spark.createDataFrame(held, "sale_id bigint, product_id bigint"))
