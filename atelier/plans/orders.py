@@ -167,9 +167,13 @@ FROM lt, st
 
 
 def basket_size_distribution(lines: DataFrame) -> DataFrame:
-    """How many orders have each number of distinct products, with their units."""
+    """How many orders have each number of distinct products, with their units.
+
+    An order has few products, so they are gathered as one set: one shuffle, and no table of all
+    orders' products in a task's memory.
+    """
     per_order = lines.groupBy("sale_id").agg(
-        F.count_distinct("product_id").alias("basket_size"), F.sum("quantity").alias("units")
+        F.size(F.collect_set("product_id")).alias("basket_size"), F.sum("quantity").alias("units")
     )
     return per_order.groupBy("basket_size").agg(
         F.count(F.lit(1)).alias("orders"), F.sum("units").cast("bigint").alias("units")

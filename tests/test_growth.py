@@ -75,3 +75,8 @@ def test_frequent_baskets_take_no_more_tasks_for_more_products(spark):
     held = [(order, 3 * (order // 3) + i) for order in range(1500) for i in range(3)]
     found = behaviour.frequent_baskets(spark.createDataFrame(held, "sale_id bigint, product_id bigint"))
     assert found.count() == 500 and found.rdd.getNumPartitions() < 30
+
+
+def test_an_orders_products_are_counted_in_one_shuffle(stored):
+    steps = executed(orders.basket_size_distribution(stored.lines))
+    assert len([s for s in steps if "Exchange" in s and "sale_id" in s]) == 1
