@@ -77,6 +77,11 @@ def test_frequent_baskets_take_no_more_tasks_for_more_products(spark):
     assert found.count() == 500 and found.rdd.getNumPartitions() < 30
 
 
+def test_repeat_buyers_are_found_without_a_list_of_their_orders(stored):
+    steps = executed(catalogue.product_repeat_rate(stored.purchases, stored.lines))
+    assert not [s for s in steps if "HashAggregate(keys=" in s and "sale_id" in s.split("functions=")[0]]
+
+
 def test_an_orders_products_are_counted_in_one_shuffle(stored):
     steps = executed(orders.basket_size_distribution(stored.lines))
     assert len([s for s in steps if "Exchange" in s and "sale_id" in s]) == 1
