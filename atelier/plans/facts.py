@@ -1,11 +1,14 @@
 """Fact-side building blocks shared by the analyses.
 
-Money sums distribute over joins, so most analyses first sum order lines at the
-grain the join needs (per order, or per product) and only then join orders, products
-or customers. The partial aggregation before the shuffle folds a hot order, product
-or customer into one row per map task, and the join then sees one row per key instead
-of every line. Repeated dimension rows still multiply exactly as a line-level join
-would, because every matching row contributes the key's sums once.
+Money sums distribute over joins, so analyses by product or customer first sum lines at
+that grain and only then join products or customers. The partial aggregation before the
+shuffle folds a hot product or customer into one row per map task. Repeated dimension rows
+still multiply exactly as a line-level join would, because every matching row contributes
+the key's sums once.
+
+Orders are different: they have few lines, which lie anywhere in the input. Sums per order made
+before the shuffle would be almost as many as the lines, wider, and all in a task's memory at
+once. So lines meet their order first and are summed there.
 """
 
 from __future__ import annotations
@@ -30,9 +33,9 @@ def with_line_money(lines: DataFrame) -> DataFrame:
 
 
 def sale_sums(lines: DataFrame) -> DataFrame:
-    """Per sale_id: sums of gross, discount, net and quantity over its lines."""
+    """Per sale_id: sums of gross, discount, net and quantity over its lines, once these lie together."""
     return (
-        with_line_money(lines)
+        with_line_money(lines.repartition("sale_id"))
         .groupBy("sale_id")
         .agg(
             F.sum("gross").alias("gross"),
@@ -57,17 +60,17 @@ def product_month_lines(purchases: DataFrame, lines: DataFrame) -> DataFrame:
 def order_sums(purchases: DataFrame, lines: DataFrame, keys: list[str | Column]) -> DataFrame:
     """Line sums grouped by order attributes, through the inner join on sale_id.
 
-    Each repeated order row counts its lines again, as the line-level join would.
+    Each repeated order row counts its lines again. No sums per order are made on the way.
     """
     return (
-        purchases.join(sale_sums(lines), "sale_id")
+        with_line_money(purchases.join(lines, "sale_id"))
         .groupBy(*keys)
         .agg(
             F.sum("gross").alias("gross"),
             F.sum("discount").alias("discount"),
             F.sum("net").alias("net"),
-            F.sum("units").alias("units"),
-            F.sum("lines").alias("lines"),
+            F.sum("quantity").alias("units"),
+            F.count(F.lit(1)).alias("lines"),
         )
     )
 

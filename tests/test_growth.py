@@ -60,6 +60,22 @@ def test_lines_reach_their_product_and_month_before_they_are_summed(stored, summ
     assert not [s for s in steps[whole:part] if "Exchange" in s]
 
 
+@pytest.mark.parametrize(
+    "summed",
+    [
+        lambda t: trends.customer_cumulative_spend(t.purchases, t.lines),
+        lambda t: orders.monthly_net_revenue(t.purchases, t.lines),
+    ],
+)
+def test_lines_reach_their_order_before_they_are_summed(stored, summed):
+    steps = executed(summed(stored))
+    dealt = [i for i, s in enumerate(steps) if "hashpartitioning(sale_id" in s]
+    assert len(dealt) == 2
+    for i in dealt:
+        scan = next(j for j in range(i, len(steps)) if "Scan" in steps[j])
+        assert not [s for s in steps[i:scan] if "Aggregate" in s]
+
+
 def test_order_ids_are_compared_without_being_counted_first(spark, root):
     steps = executed(orphan_rows_report(read_staging(spark, root)))
     assert not [s for s in steps if "HashAggregate(keys=[sale_id" in s]
