@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from atelier.functions.typing_rules import MONEY_TYPE
-from atelier.plans.facts import copies, money, product_month_lines, sale_sums, valid_tables, with_line_money, with_month
+from atelier.plans.facts import copies, money, order_sums, product_month_lines, sale_sums, valid_tables, with_line_money, with_month
 from atelier.sources.staging import VALID_ROWS_SQL
 
 
@@ -70,12 +70,8 @@ def customer_next_month_units(purchases: DataFrame, lines: DataFrame) -> DataFra
     a self-join.
     """
     known = purchases.where(F.col("customer_id").isNotNull() & F.col("sale_date").isNotNull())
-    qty = (
-        with_month(known)
-        .select("sale_id", "customer_id", "month")
-        .join(sale_sums(lines), "sale_id")
-        .groupBy("customer_id", "month")
-        .agg(F.sum("units").cast("bigint").alias("qty"))
+    qty = order_sums(with_month(known), lines, ["customer_id", "month"]).select(
+        "customer_id", "month", F.col("units").cast("bigint").alias("qty")
     )
     w = Window.partitionBy("customer_id").orderBy("month")
     nxt = qty.withColumn("next_month", F.lead("month").over(w)).withColumn("next_qty", F.lead("qty").over(w))
