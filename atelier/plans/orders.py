@@ -285,20 +285,18 @@ GROUP BY 1, 2, 3
 
 
 def country_month_revenue(customers: DataFrame, purchases: DataFrame, lines: DataFrame) -> DataFrame:
-    """Net, units and distinct buyers per (customer country, month)."""
-    per_customer_month = (
-        with_month(purchases)
-        .select("sale_id", "customer_id", "month")
-        .join(sale_sums(lines), "sale_id")
-        .groupBy("customer_id", "month")
-        .agg(F.sum("net").alias("net"), F.sum("units").alias("units"))
-    )
+    """Net, units and distinct buyers per (customer country, month).
+
+    A buyer has one row per month and one per country, so rows of both are counted as they are.
+    """
+    known = with_month(purchases.where(F.col("customer_id").isNotNull()))
+    per_customer_month = order_sums(known, lines, ["customer_id", "month"])
     listed = copies(customers, ["customer_id", "country"])
     joined = listed.join(per_customer_month, "customer_id")
     return joined.groupBy("country", "month").agg(
         money(F.sum(F.col("net") * F.col("copies"))).alias("net"),
         F.sum(F.col("units") * F.col("copies")).cast("bigint").alias("units"),
-        F.count_distinct("customer_id").alias("buyers"),
+        F.count(F.lit(1)).alias("buyers"),
     )
 
 

@@ -66,6 +66,7 @@ def test_lines_reach_their_product_and_month_before_they_are_summed(stored, summ
         lambda t: trends.customer_cumulative_spend(t.purchases, t.lines),
         lambda t: orders.monthly_net_revenue(t.purchases, t.lines),
         lambda t: orders.customer_next_month_units(t.purchases, t.lines),
+        lambda t: orders.country_month_revenue(t.customers, t.purchases, t.lines),
     ],
 )
 def test_lines_reach_their_order_before_they_are_summed(stored, summed):
