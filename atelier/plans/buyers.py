@@ -87,17 +87,21 @@ def _as_date(as_of) -> Column:
 def customer_recency_frequency_monetary(purchases: DataFrame, lines: DataFrame, as_of=None) -> DataFrame:
     """Per buyer as of a day: days since the last order, distinct orders and net spend.
 
-    Orders after ``as_of`` are ignored. Lines are summed per order before the join;
-    monetary is null when none of the buyer's orders has a line.
+    Orders after ``as_of`` are ignored. Lines meet their order and are summed there, so that a buyer's
+    orders are counted as they are; monetary is null when none of them has a line.
     """
     day = _as_date(as_of)
     orders = purchases.where(F.col("customer_id").isNotNull() & (F.col("sale_date") <= day)).select(
         "sale_id", "customer_id", "sale_date"
     )
-    joined = orders.join(sale_sums(lines).select("sale_id", "net"), "sale_id", "left")
-    return joined.groupBy("customer_id").agg(
+    per_order = (
+        with_line_money(orders.join(lines, "sale_id", "left"))
+        .groupBy("sale_id", "customer_id")
+        .agg(F.max("sale_date").alias("sale_date"), F.sum("net").alias("net"))
+    )
+    return per_order.groupBy("customer_id").agg(
         F.datediff(day, F.max("sale_date")).cast("int").alias("recency_days"),
-        F.count_distinct("sale_id").alias("frequency"),
+        F.count("sale_id").alias("frequency"),
         money(F.sum("net")).alias("monetary"),
     )
 

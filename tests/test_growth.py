@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from atelier.plans import behaviour, catalogue, orders, products, trends
+from atelier.plans import behaviour, buyers, catalogue, orders, products, trends
 from atelier.sources.quality import orphan_rows_report
 from atelier.sources.staging import COLUMNS, TABLES, load_valid, raw_schema, read_staging
 
@@ -67,6 +67,7 @@ def test_lines_reach_their_product_and_month_before_they_are_summed(stored, summ
         lambda t: orders.monthly_net_revenue(t.purchases, t.lines),
         lambda t: orders.customer_next_month_units(t.purchases, t.lines),
         lambda t: orders.country_month_revenue(t.customers, t.purchases, t.lines),
+        lambda t: buyers.customer_recency_frequency_monetary(t.purchases, t.lines),
     ],
 )
 def test_lines_reach_their_order_before_they_are_summed(stored, summed):
