@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from atelier.plans import behaviour, buyers, catalogue, orders, products, trends
+from atelier.plans import behaviour, buyers, catalogue, customers, orders, products, trends
 from atelier.sources.quality import orphan_rows_report
 from atelier.sources.staging import COLUMNS, TABLES, load_valid, raw_schema, read_staging
 
@@ -79,6 +79,13 @@ def test_lines_reach_their_order_before_they_are_summed(stored, summed):
         assert not [s for s in steps[i:scan] if "Aggregate" in s]
 
 
+def test_lines_reach_their_buyer_and_product_before_they_are_summed(stored):
+    steps = executed(customers.brand_repeat_customers(stored.products, stored.purchases, stored.lines))
+    dealt = next(i for i, s in enumerate(steps) if "hashpartitioning(customer_id" in s and "product_id" in s)
+    join = next(j for j in range(dealt, len(steps)) if "SortMergeJoin" in steps[j])
+    assert not [s for s in steps[dealt:join] if "Aggregate" in s]
+
+
 def test_order_ids_are_compared_without_being_counted_first(spark, root):
     steps = executed(orphan_rows_report(read_staging(spark, root)))
     assert not [s for s in steps if "HashAggregate(keys=[sale_id" in s]
