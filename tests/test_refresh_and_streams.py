@@ -71,6 +71,21 @@ def test_a_stopped_run_goes_on_with_what_is_missing(spark, tmp_path):
     assert found == {"first": (3, None), "second": (3, None)} and calls == ["first", "second", "second"]
 
 
+@pytest.mark.parametrize("numbers", [True, False])
+def test_reports_join_lines_with_their_orders_without_a_shuffle(spark, tmp_path, numbers):
+    root, plans = str(tmp_path / "in"), []
+    write_shop(spark, root, numbers)
+
+    def joined(tables, day):
+        result = tables.lines.join(tables.purchases, "sale_id")
+        plans.append(result._jdf.queryExecution().executedPlan().toString())
+        return result
+
+    run = refresh.refresh_all if numbers else refresh.reports_from_exports
+    assert counts(run(spark, root, str(tmp_path / "out"), "2024-03-01", {"joined": joined})) == {"joined": (3, None)}
+    assert "SortMergeJoin" in plans[0] and "Exchange" not in plans[0]
+
+
 def test_reports_from_exports_leave_out_guests_only_where_buyers_are_named(spark, tmp_path):
     exports, out = str(tmp_path / "in"), str(tmp_path / "out")
     write_shop(spark, exports, numbers=False)
