@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from atelier.functions.typing_rules import MONEY_TYPE
-from atelier.plans.facts import copies, money, order_sums, product_month_lines, sale_sums, valid_tables, with_line_money, with_month
+from atelier.plans.facts import copies, money, order_sums, product_month_lines, sale_sums, tables_by_order, valid_tables, with_line_money, with_month
 from atelier.sources.staging import VALID_ROWS_SQL
 
 
@@ -343,7 +343,7 @@ def basket_size_distribution_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def category_month_revenue_job(spark: SparkSession, root: str) -> DataFrame:
-    t = valid_tables(spark, root)
+    t = tables_by_order(spark, root)
     return category_month_revenue(t.products, t.purchases, t.lines)
 
 

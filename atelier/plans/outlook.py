@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from atelier.functions.measures import MONEY_SUM_TYPE
-from atelier.plans.facts import money, order_sums, valid_tables
+from atelier.plans.facts import money, order_sums, tables_by_order
 from atelier.plans.orders import category_month_revenue
 from atelier.session import materialize
 
@@ -93,5 +93,5 @@ def revenue_anomalies(purchases: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def revenue_forecast_job(spark: SparkSession, root: str, as_of: date = date(2025, 7, 1)) -> DataFrame:
-    t = valid_tables(spark, root)
+    t = tables_by_order(spark, root)
     return revenue_forecast(t.products, t.purchases, t.lines, as_of)

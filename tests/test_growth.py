@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 import pytest
 
-from atelier.plans import behaviour, buyers, catalogue, customers, orders, products, trends
+from atelier.plans import behaviour, buyers, catalogue, customers, facts, mart, orders, outlook, products, repurchase, trends
 from atelier.sources.quality import orphan_rows_report
 from atelier.sources.staging import COLUMNS, TABLES, load_valid, raw_schema, read_staging
 
@@ -111,3 +113,21 @@ def test_repeat_buyers_are_found_without_a_list_of_their_orders(stored):
 def test_an_orders_products_are_counted_in_one_shuffle(stored):
     steps = executed(orders.basket_size_distribution(stored.lines))
     assert len([s for s in steps if "Exchange" in s and "sale_id" in s]) == 1
+
+
+def test_more_lines_are_joined_with_their_orders_by_more_tasks(stored):
+    for lines, tasks in ((5, 8), (20_000_000, 21)):
+        steps = executed(facts.deal_by_order(stored.purchases, lines).join(stored.lines, "sale_id"))
+        assert len([s for s in steps if "hashpartitioning(sale_id" in s and f", {tasks})" in s]) == 2
+
+
+@pytest.mark.parametrize(
+    ("module", "analysis", "job"),
+    [
+        (outlook, "revenue_forecast", outlook.revenue_forecast_job),
+    ],
+)
+def test_analyses_of_all_lines_take_more_tasks_for_more_lines(spark, root, monkeypatch, module, analysis, job):
+    monkeypatch.setattr(facts, "stored_lines", lambda *_: 20_000_000)
+    monkeypatch.setattr(module, analysis, lambda products, purchases, lines, *_: purchases.join(lines, "sale_id"))
+    assert len([s for s in executed(job(spark, root)) if "hashpartitioning(sale_id" in s and ", 21)" in s]) == 2
