@@ -125,6 +125,7 @@ def test_more_lines_are_joined_with_their_orders_by_more_tasks(stored):
     ("module", "analysis", "job"),
     [
         (outlook, "revenue_forecast", outlook.revenue_forecast_job),
+        (products, "product_rank_by_category_month", products.product_rank_by_category_month_job),
     ],
 )
 def test_analyses_of_all_lines_take_more_tasks_for_more_lines(spark, root, monkeypatch, module, analysis, job):
