@@ -132,3 +132,13 @@ def test_analyses_of_all_lines_take_more_tasks_for_more_lines(spark, root, monke
     monkeypatch.setattr(facts, "stored_lines", lambda *_: 20_000_000)
     monkeypatch.setattr(module, analysis, lambda products, purchases, lines, *_: purchases.join(lines, "sale_id"))
     assert len([s for s in executed(job(spark, root)) if "hashpartitioning(sale_id" in s and ", 21)" in s]) == 2
+
+
+def test_measures_of_a_line_are_worked_out_after_the_last_shuffle(stored):
+    built = (
+        facts.line_fact(stored.products, stored.purchases, stored.lines),
+    )
+    for result in built:
+        steps = executed(result)
+        last = next(i for i, s in enumerate(steps) if "Exchange" in s)
+        assert [s for s in steps[:last] if " AS net" in s] and not [s for s in steps[last:] if " AS net" in s]
