@@ -137,6 +137,7 @@ def test_analyses_of_all_lines_take_more_tasks_for_more_lines(spark, root, monke
 def test_measures_of_a_line_are_worked_out_after_the_last_shuffle(stored):
     built = (
         facts.line_fact(stored.products, stored.purchases, stored.lines),
+        mart.sales_mart(stored.customers, stored.products, stored.purchases, stored.lines),
     )
     for result in built:
         steps = executed(result)
