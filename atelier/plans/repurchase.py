@@ -13,22 +13,29 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from atelier.plans.facts import sale_sums, valid_tables
+from atelier.plans.facts import deal_by_order, stored_lines, tables_by_order, with_line_money
 from atelier.session import checkpoint_root, materialize
 
 FEATURES = ["log_orders", "log_orders_90", "log_orders_365", "log_days_since_last", "log_days_since_first", "log_net"]
 
 
+def order_nets(lines: DataFrame, count: int = 0) -> DataFrame:
+    """Net per sale_id; ``count`` says how many lines there are, so that enough tasks share them."""
+    return with_line_money(deal_by_order(lines, count)).groupBy("sale_id").agg(F.sum("net").alias("net"))
+
+
 def buyer_features(purchases: DataFrame, lines: DataFrame, before: date) -> DataFrame:
     """One row per buyer with an order dated before ``before``: orders and the model's FEATURES.
 
     Orders of later days, and those without buyer or date, take no part. A repeated order counts once.
+    ``lines`` may be given as their ``order_nets``, which then are not summed again for another day.
     """
     past = purchases.where(F.col("customer_id").isNotNull() & (F.col("sale_date") < F.lit(before)))
     per_order = past.groupBy("customer_id", "sale_id").agg(F.max("sale_date").alias("day"))
+    nets = lines if "net" in lines.columns else order_nets(lines)
     age = F.date_diff(F.lit(before), "day")
     per_buyer = (
-        per_order.join(sale_sums(lines).select("sale_id", "net"), "sale_id", "left")
+        per_order.join(nets, "sale_id", "left")
         .groupBy("customer_id")
         .agg(
             F.count(F.lit(1)).alias("orders"),
@@ -92,11 +99,12 @@ def ranking_quality(scored: DataFrame) -> DataFrame:
 
 def repurchase_prediction_job(spark: SparkSession, root: str, as_of: date = date(2025, 10, 1), days: int = 90) -> DataFrame:
     """Fit, save the model and its ranking quality in a new folder under the checkpoint root, and predict."""
-    t = valid_tables(spark, root)
+    t = tables_by_order(spark, root)
+    nets = materialize(order_nets(t.lines, stored_lines(spark, root)), "repurchase")
     folder = f"{checkpoint_root(spark)}/atelier/repurchase/{uuid.uuid4().hex}"
-    model = fit_repurchase(t.purchases, t.lines, as_of, days)
+    model = fit_repurchase(t.purchases, nets, as_of, days)
     if model is not None:
         model.save(f"{folder}/model")
-    scored = materialize(repurchase_prediction(t.purchases, t.lines, model, as_of, days), "repurchase")
+    scored = materialize(repurchase_prediction(t.purchases, nets, model, as_of, days), "repurchase")
     ranking_quality(scored).write.parquet(f"{folder}/ranking_quality")
     return scored.select("customer_id", "probability", "ordered")

@@ -143,3 +143,11 @@ def test_measures_of_a_line_are_worked_out_after_the_last_shuffle(stored):
         steps = executed(result)
         last = next(i for i, s in enumerate(steps) if "Exchange" in s)
         assert [s for s in steps[:last] if " AS net" in s] and not [s for s in steps[last:] if " AS net" in s]
+
+
+def test_nets_summed_once_serve_for_any_day(stored):
+    nets = repurchase.order_nets(stored.lines)
+    day = date(2024, 3, 1)
+    expected = repurchase.buyer_features(stored.purchases, stored.lines, day).collect()
+    found = repurchase.buyer_features(stored.purchases, nets, day)
+    assert found.collect() == expected and len(expected) == 1
